@@ -63,4 +63,6 @@ def standalone_sql(name: str) -> str:
     ctes = ",\n".join(
         f"{d} AS (\n{re.sub(r'--[^\n]*\n', '\n', files[d].read_text()).strip().rstrip(';')}\n)" for d in deps
     )
+    if re.match(r"(?i)^with\s", main):
+        return f"WITH {ctes},\n{main[5:]}"
     return f"WITH {ctes}\n{main}"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentflow.operators import cleaning, joins, metrics
+from rentflow.operators import analytics, cleaning, joins, metrics, quality
 from rentflow.sources.feeds import FeedSource
 
 
@@ -80,3 +80,126 @@ def rentals_with_vehicle(spark: SparkSession, root: str) -> DataFrame:
 
 def rentals_with_user(spark: SparkSession, root: str) -> DataFrame:
     return joins.with_user(_rentals(spark, root), clean_users(spark, root))
+
+
+# --- data quality --------------------------------------------------------------
+
+def _raw_feeds(spark, root):
+    return {f: raw(spark, root, f) for f in ("users", "vehicles", "locations", "rental_transactions")}
+
+
+def cleaning_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.cleaning_counts(_raw_feeds(spark, root))
+
+
+def distinct_clean_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return quality.distinct_clean_rentals(_rentals(spark, root))
+
+
+def conflicting_rental_versions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.conflicting_rental_versions(_rentals(spark, root))
+
+
+def duplicate_keys_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_keys_report(_raw_feeds(spark, root))
+
+
+def orphan_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_rentals(_rentals(spark, root), clean_users(spark, root),
+                                  clean_vehicles(spark, root), clean_locations(spark, root))
+
+
+def kpi_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.kpi_revenue_reconciliation(_rentals(spark, root), clean_users(spark, root),
+                                              clean_vehicles(spark, root), clean_locations(spark, root))
+
+
+def vehicles_without_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return quality.vehicles_without_rentals(clean_vehicles(spark, root), _rentals(spark, root))
+
+
+def users_without_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return quality.users_without_rentals(clean_users(spark, root), _rentals(spark, root))
+
+
+def inactive_vehicle_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return quality.inactive_vehicle_rentals(_rentals(spark, root), clean_vehicles(spark, root))
+
+
+# --- analytics -------------------------------------------------------------------
+
+def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_revenue(_rentals(spark, root))
+
+
+def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_active_users(_rentals(spark, root))
+
+
+def revenue_rollup_state_city(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.revenue_rollup_state_city(_rentals(spark, root), clean_locations(spark, root))
+
+
+def rolling_7day_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rolling_7day_revenue(_rentals(spark, root))
+
+
+def top_users_by_spending(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_users_by_spending(_rentals(spark, root))
+
+
+def top_locations_per_state(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_locations_per_state(_rentals(spark, root), clean_locations(spark, root))
+
+
+def daily_top_locations(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_top_locations(_rentals(spark, root), clean_locations(spark, root))
+
+
+def vehicle_revenue_rank_in_type(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.vehicle_revenue_rank_in_type(_rentals(spark, root), clean_vehicles(spark, root))
+
+
+def hourly_demand_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.hourly_demand_profile(_rentals(spark, root))
+
+
+def one_way_flows(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.one_way_flows(_rentals(spark, root))
+
+
+def duration_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.duration_histogram(_rentals(spark, root))
+
+
+def expired_license_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.expired_license_rentals(_rentals(spark, root), clean_users(spark, root))
+
+
+def vehicle_type_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.vehicle_type_mix_by_state(
+        _rentals(spark, root), clean_vehicles(spark, root), clean_locations(spark, root))
+
+
+def monthly_brand_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_brand_revenue_share(_rentals(spark, root), clean_vehicles(spark, root))
+
+
+def repeat_customers_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.repeat_customers_by_location(_rentals(spark, root))
+
+
+def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_retention_cohorts(_rentals(spark, root))
+
+
+def new_vs_returning_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.new_vs_returning_daily(_rentals(spark, root))
+
+
+def location_daily_net_flow(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.location_daily_net_flow(_rentals(spark, root))
+
+
+def duration_price_model(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.duration_price_model(_rentals(spark, root), clean_vehicles(spark, root))
