@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from rentflow.functions.measures import exact_sum, half_up_mean, month_start, round2
 from rentflow.operators.joins import join_dimension, with_pickup_location, with_vehicle
 from rentflow.operators.ranking import top_k, top_k_per_group
+from rentflow.operators.scans import global_row_number
 
 
 def monthly_revenue(rentals: DataFrame) -> DataFrame:
@@ -272,3 +273,22 @@ def duration_price_model(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     # Squared correlation; a constant amount over varying hours fits exactly (1.0).
     r2 = F.when((sxx > 0) & (syy > 0), (sxy * sxy) / (sxx * syy)).when(sxx > 0, F.lit(1.0))
     return agg.select("vehicle_type", "n", intercept.alias("intercept"), slope.alias("slope"), r2.alias("r2"))
+
+
+def user_spending_deciles(rentals: DataFrame, groups: int = 10) -> DataFrame:
+    """Spending decile of every renting customer, 1 lowest to ``groups`` highest.
+
+    Users are numbered in (exact spending, user id) order by a range-partitioned
+    scan; the first N mod g groups take one extra user, as ntile does.
+    """
+    per_user = user_spending(rentals)
+    n = per_user.count()
+    numbered = global_row_number(per_user, ["_sum", "user_id"], out="_r")
+    size, extra = divmod(n, groups)
+    big = extra * (size + 1)
+    r = F.col("_r")
+    if size == 0:
+        decile = r
+    else:
+        decile = F.when(r <= big, F.ceil(r / (size + 1))).otherwise(extra + F.ceil((r - big) / size))
+    return numbered.select("user_id", round2("_sum").alias("total_spending"), decile.cast("int").alias("decile"))

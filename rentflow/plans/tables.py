@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentflow.operators import analytics, cleaning, joins, metrics, quality
+from rentflow.operators import analytics, cleaning, intervals, joins, metrics, quality
 from rentflow.sources.feeds import FeedSource
 
 
@@ -203,3 +203,33 @@ def location_daily_net_flow(spark: SparkSession, root: str) -> DataFrame:
 
 def duration_price_model(spark: SparkSession, root: str) -> DataFrame:
     return analytics.duration_price_model(_rentals(spark, root), clean_vehicles(spark, root))
+
+
+# --- interval sweeps ---------------------------------------------------------------
+
+def vehicle_idle_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.vehicle_idle_gaps(_rentals(spark, root))
+
+
+def vehicle_utilization(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.vehicle_utilization(_rentals(spark, root))
+
+
+def double_booked_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.double_booked_vehicles(_rentals(spark, root))
+
+
+def overlapping_user_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.overlapping_user_rentals(_rentals(spark, root))
+
+
+def peak_concurrent_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.peak_concurrent_rentals(_rentals(spark, root))
+
+
+def user_rental_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.user_rental_sessions(_rentals(spark, root))
+
+
+def user_spending_deciles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.user_spending_deciles(_rentals(spark, root))
