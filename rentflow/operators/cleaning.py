@@ -66,12 +66,12 @@ def classify_rentals(raw: DataFrame) -> DataFrame:
     return parsed.withColumn(REASON, reason)
 
 
-def clean_rentals(raw: DataFrame) -> DataFrame:
+def clean_rentals(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid rentals with amount as double, both times parsed, and three derived columns.
 
     Added: rental_duration_seconds (end - start), rental_duration_hours
     (seconds / 3600, half-up to 2 places) and rental_date (date of the start).
-    Repeated rows and rental ids all stay.
+    Repeated rows and rental ids all stay. ``keep`` names extra input columns to carry along.
     """
     c = classify_rentals(raw).where(F.col(REASON).isNull())
     seconds = duration_seconds("_start", "_end")
@@ -84,6 +84,7 @@ def clean_rentals(raw: DataFrame) -> DataFrame:
         seconds.alias("rental_duration_seconds"),
         duration_hours(seconds).alias("rental_duration_hours"),
         F.to_date("_start").alias("rental_date"),
+        *keep,
     )
 
 
@@ -101,7 +102,7 @@ def classify_users(raw: DataFrame) -> DataFrame:
     return raw.withColumn(REASON, _first_failure([(_any_null(USERS.required), "missing_field")]))
 
 
-def clean_users(raw: DataFrame) -> DataFrame:
+def clean_users(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Users with required fields present, ISO dates parsed, text trimmed, names lower-cased."""
     c = classify_users(raw).where(F.col(REASON).isNull())
     return c.select(
@@ -114,6 +115,7 @@ def clean_users(raw: DataFrame) -> DataFrame:
         parse_date("driver_license_expiry", USERS.dates["driver_license_expiry"]).alias("driver_license_expiry"),
         parse_date("creation_date", USERS.dates["creation_date"]).alias("creation_date"),
         "is_active",
+        *keep,
     )
 
 
@@ -127,7 +129,7 @@ def classify_vehicles(raw: DataFrame) -> DataFrame:
     ]))
 
 
-def clean_vehicles(raw: DataFrame) -> DataFrame:
+def clean_vehicles(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Vehicles with required fields present and active 0/1; dates parsed, text trimmed.
 
     An unparseable date becomes null and the row stays; inactive vehicles stay.
@@ -146,7 +148,7 @@ def clean_vehicles(raw: DataFrame) -> DataFrame:
             cols.append(trim_spaces(name).alias(name))
         else:
             cols.append(F.col(name))
-    return c.select(*cols)
+    return c.select(*cols, *keep)
 
 
 # --- locations ---------------------------------------------------------------
@@ -164,7 +166,7 @@ def classify_locations(raw: DataFrame) -> DataFrame:
     ]))
 
 
-def clean_locations(raw: DataFrame) -> DataFrame:
+def clean_locations(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Complete locations with coordinates in range and a 5-character ZIP; state upper-cased."""
     c = classify_locations(raw).where(F.col(REASON).isNull())
     return c.select(
@@ -176,6 +178,7 @@ def clean_locations(raw: DataFrame) -> DataFrame:
         trim_spaces("zip_code").alias("zip_code"),
         F.col("_lat").alias("latitude"),
         F.col("_lon").alias("longitude"),
+        *keep,
     )
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentflow.operators import analytics, cleaning, intervals, joins, metrics, quality
-from rentflow.sources.feeds import FeedSource
+from rentflow.operators import analytics, approx, cleaning, graph, history, intervals, joins, metrics, quality
+from rentflow.sources.feeds import POSITION, FeedSource
 
 
 def raw(spark: SparkSession, root: str, feed: str) -> DataFrame:
@@ -233,3 +233,38 @@ def user_rental_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def user_spending_deciles(spark: SparkSession, root: str) -> DataFrame:
     return analytics.user_spending_deciles(_rentals(spark, root))
+
+
+# --- approximate, sampled, graph and history views -----------------------------------
+
+def approx_daily_distinct_users(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_distinct_users(_rentals(spark, root))
+
+
+def approx_unique_vehicles_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_unique_vehicles_by_location(_rentals(spark, root), clean_locations(spark, root))
+
+
+def approx_amount_quantiles_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_amount_quantiles_by_location(_rentals(spark, root))
+
+
+def approx_heavy_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_heavy_vehicles(_rentals(spark, root))
+
+
+def sampled_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return approx.sampled_rentals(_rentals(spark, root))
+
+
+def shared_contact_user_groups(spark: SparkSession, root: str) -> DataFrame:
+    return graph.shared_contact_user_groups(clean_users(spark, root))
+
+
+def location_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.location_flow_rank(_rentals(spark, root))
+
+
+def vehicle_version_history(spark: SparkSession, root: str) -> DataFrame:
+    positioned = FeedSource(root).read(spark, "vehicles", positioned=True)
+    return history.vehicle_version_history(cleaning.clean_vehicles(positioned, keep=(POSITION,)))

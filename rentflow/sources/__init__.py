@@ -1,6 +1,8 @@
 """Reading raw feeds and writing published tables."""
 
 from rentflow.sources.feeds import (
+    POSITION,
+    with_position,
     FeedColumnsError,
     FeedSource,
     missing_columns,

@@ -39,11 +39,29 @@ def missing_columns(df: DataFrame, contract: FeedContract) -> list[str]:
     return [c for c in contract.columns if c not in present]
 
 
-def _bind(df: DataFrame, contract: FeedContract) -> DataFrame:
+# Column holding a row's position in its table (see ``with_position``).
+POSITION = "_position"
+
+
+def with_position(df: DataFrame) -> DataFrame:
+    """Tag each row of a file scan with its position: file name, then place in the file.
+
+    Spark packs file splits into tasks by size, so a task id alone does not
+    follow file order; (file path, split start, row id) does, because rows of
+    one split keep their order and ids grow within a task.
+    """
+    return df.withColumn(POSITION, F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    ))
+
+
+def _bind(df: DataFrame, contract: FeedContract, extra: tuple[str, ...] = ()) -> DataFrame:
     missing = missing_columns(df, contract)
     if missing:
         raise FeedColumnsError(f"{contract.name} lacks columns {missing}")
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in contract.columns])
+    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in contract.columns], *extra)
 
 
 def read_csv_by_header(spark: SparkSession, path: str | list[str], contract: FeedContract) -> DataFrame:
@@ -80,11 +98,20 @@ def read_csv_by_header(spark: SparkSession, path: str | list[str], contract: Fee
     return out
 
 
-def read_feed(spark: SparkSession, path: str, contract: FeedContract, fmt: str = "parquet") -> DataFrame:
-    """Read one raw feed, bound by contract column names, every column as text."""
+def read_feed(spark: SparkSession, path: str, contract: FeedContract, fmt: str = "parquet",
+              positioned: bool = False) -> DataFrame:
+    """Read one raw feed, bound by contract column names, every column as text.
+
+    With ``positioned`` the rows carry their table position in ``POSITION``.
+    """
     if fmt == "csv":
+        if positioned:
+            raise ValueError("positions are read from Parquet feeds")
         return read_csv_by_header(spark, path, contract)
-    return _bind(spark.read.format(fmt).load(path), contract)
+    df = spark.read.format(fmt).load(path)
+    if positioned:
+        return _bind(with_position(df), contract, (POSITION,))
+    return _bind(df, contract)
 
 
 @dataclass(frozen=True)
@@ -102,8 +129,8 @@ class FeedSource:
     def path(self, feed: str) -> str:
         return f"{self.root.rstrip('/')}/{feed}{self.suffix}"
 
-    def read(self, spark: SparkSession, feed: str) -> DataFrame:
-        return read_feed(spark, self.path(feed), FEEDS[feed], self.fmt)
+    def read(self, spark: SparkSession, feed: str, positioned: bool = False) -> DataFrame:
+        return read_feed(spark, self.path(feed), FEEDS[feed], self.fmt, positioned)
 
     def read_raw(self, spark: SparkSession, feed: str) -> DataFrame:
         """The feed as stored, without binding (for audits of its columns)."""
