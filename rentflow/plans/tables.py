@@ -9,7 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentflow.operators import analytics, approx, cleaning, graph, history, intervals, joins, metrics, quality
+from rentflow.operators import (
+    analytics, approx, cleaning, graph, headers, history, intervals, joins, metrics, publish, quality,
+)
+from rentflow.plans import jobs
+from rentflow.session import run_folder
+from rentflow.sources import sinks
 from rentflow.sources.feeds import POSITION, FeedSource
 
 
@@ -268,3 +273,62 @@ def location_flow_rank(spark: SparkSession, root: str) -> DataFrame:
 def vehicle_version_history(spark: SparkSession, root: str) -> DataFrame:
     positioned = FeedSource(root).read(spark, "vehicles", positioned=True)
     return history.vehicle_version_history(cleaning.clean_vehicles(positioned, keep=(POSITION,)))
+
+
+# --- landed files, jobs, publishing and archiving -------------------------------------
+
+def audit_landed_headers(spark: SparkSession, root: str) -> DataFrame:
+    return headers.audit_headers(spark.read.parquet(f"{root.rstrip('/')}/landed_files.parquet"))
+
+
+def archive_outputs(spark: SparkSession, root: str) -> DataFrame:
+    return publish.archive_decisions(spark.read.parquet(f"{root.rstrip('/')}/archive_requests.parquet"))
+
+
+def refresh_fleet(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.refresh_fleet(spark, FeedSource(root), run_folder(spark, "fleet"))
+
+
+def refresh_customers(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.refresh_customers(spark, FeedSource(root), run_folder(spark, "customers"))
+
+
+def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "nightly")
+    return jobs.nightly_refresh(spark, FeedSource(root), f"{run}/output", f"{run}/archive", "nightly")
+
+
+def query_published_daily(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "published")
+    jobs.refresh_fleet(spark, FeedSource(root), run).collect()
+    jobs.refresh_customers(spark, FeedSource(root), run).collect()
+    return publish.query_published(spark, run, jobs.NIGHTLY_SQL, save_to=f"{run}/queries/daily_metrics")
+
+
+# An example of a caller's own query over the published tables: revenue and
+# rentals per pickup state from the location KPI table.
+STATE_REVENUE_SQL = """
+SELECT state, SUM(total_revenue) AS total_revenue, SUM(total_transactions) AS total_transactions,
+       COUNT(*) AS locations
+FROM location_metrics
+GROUP BY state
+"""
+
+
+def query_published_sql(spark: SparkSession, root: str, sql: str = STATE_REVENUE_SQL) -> DataFrame:
+    run = run_folder(spark, "published")
+    jobs.refresh_fleet(spark, FeedSource(root), run).collect()
+    jobs.refresh_customers(spark, FeedSource(root), run).collect()
+    return publish.query_published(spark, run, sql)
+
+
+def published_consistency(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "consistency")
+    jobs.refresh_customers(spark, FeedSource(root), run).collect()
+    return jobs.published_consistency(spark, run, _rentals(spark, root))
+
+
+def partitioned_clean_rentals(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{run_folder(spark, 'partitioned')}/rentals"
+    sinks.write_partitioned_by_date(_rentals(spark, root), path)
+    return sinks.rows_per_date(spark, path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -39,3 +41,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def run_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder for one run's outputs inside the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"

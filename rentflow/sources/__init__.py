@@ -9,9 +9,9 @@ from rentflow.sources.feeds import (
     read_csv_by_header,
     read_feed,
 )
-from rentflow.sources.sinks import path_has_data, read_table, write_table
+from rentflow.sources.sinks import path_has_data, read_table, write_counted, write_table
 
 __all__ = [
     "FeedColumnsError", "FeedSource", "missing_columns", "read_csv_by_header", "read_feed",
-    "path_has_data", "read_table", "write_table",
+    "path_has_data", "read_table", "write_counted", "write_table",
 ]
