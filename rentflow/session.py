@@ -29,8 +29,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
     Reliable checkpoints and staged tables go here, never to a machine-local
-    temporary folder. Raises when neither the context nor the
-    ``spark.checkpoint.dir`` setting names one.
+    temporary folder. The context's folder wins, then the
+    ``spark.checkpoint.dir`` setting; when neither is set, a folder under the
+    session's warehouse directory (shared storage on a cluster) is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -38,7 +39,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
