@@ -17,17 +17,17 @@ _ROOT = Path(__file__).resolve().parent
 _DIRS = [p for p in (_ROOT / "operators", _ROOT / "plans", _ROOT / "streaming") if p.is_dir()]
 
 
-def _files() -> dict[str, Path]:
+def _files(extra_dirs=()) -> dict[str, Path]:
     out = {}
-    for d in _DIRS:
+    for d in [*_DIRS, *map(Path, extra_dirs)]:
         for f in sorted(d.glob("*.sql")):
             out[f.stem] = f
     return out
 
 
-def names() -> list[str]:
-    """Names of all queries that have a SQL statement."""
-    return sorted(_files())
+def names(extra_dirs=()) -> list[str]:
+    """Names of all queries that have a SQL statement (in the library and ``extra_dirs``)."""
+    return sorted(_files(extra_dirs))
 
 
 def statement(name: str) -> str:
@@ -40,9 +40,13 @@ def _refs(sql: str, known: set[str], own: str) -> list[str]:
     return [n for n in sorted(known) if n != own and re.search(rf"\b{re.escape(n)}\b", body)]
 
 
-def standalone_sql(name: str) -> str:
-    """The statement with every referenced statement inlined as a CTE, dependencies first."""
-    files = _files()
+def standalone_sql(name: str, extra_dirs=()) -> str:
+    """The statement with every referenced statement inlined as a CTE, dependencies first.
+
+    ``extra_dirs`` are further folders of ``<name>.sql`` statements that may
+    refer to the library's statements.
+    """
+    files = _files(extra_dirs)
     known = set(files)
     order: list[str] = []
 
