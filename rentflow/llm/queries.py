@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentflow.llm import mixing, token_counts, token_files
+from rentflow.llm import language, mixing, quality, token_counts, token_files
 from rentflow.session import run_folder
 
 
@@ -38,3 +39,24 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "token-files")
     token_files.write_tokens(_table(spark, root, "documents"), _tokenizer(), path, end_id=2)
     return token_files.read_tokens(spark, path)
+
+
+def _fold(column: str, parts: int, at: int) -> Column:
+    """Rows held out of training: those whose id's checksum has this remainder."""
+    return F.coalesce(F.crc32(F.col(column).cast("string")) % parts == at, F.lit(False))
+
+
+def language_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, root, "documents")
+    held_out = _fold("doc_id", 3, 1)
+    return language.identify_languages(docs, docs.where(~held_out)).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Expected quality grade of each document, learned from four fifths of the rated ones."""
+    docs = _table(spark, root, "documents")
+    held_out = _fold("doc_id", 5, 0)
+    rated = _table(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("grade"))
+    graded = quality.grade_documents(docs, docs.where(~held_out).select("doc_id", "text").join(rated, "doc_id"), wanted=1)
+    return graded.withColumn("held_out", held_out)
