@@ -105,10 +105,16 @@ def fit_network(texts: list[str], labels: list[str], steps: int = 500, batch: in
     return Network(held[:-2], held[-2], held[-1], languages)
 
 
-def sample_rows(docs: DataFrame, rows: int, *columns: Column) -> list:
-    """At most ``rows`` rows in the order of a hash of their columns, so that reruns draw the same ones."""
-    picked = docs.select(*columns)
-    return picked.orderBy(F.xxhash64(*picked.columns)).limit(rows).collect()
+def sample_rows(df: DataFrame, rows: int, key: str, *columns: Column) -> list:
+    """At most ``rows`` rows, drawn by a hash of the ``key`` column so that reruns draw the same ones.
+
+    Tasks send only rows that are drawn, so what the driver gathers does not
+    grow with the table.
+    """
+    total = df.count()
+    place = F.pmod(F.xxhash64(df[key]), F.lit(1 << 30)) / float(1 << 30)
+    drawn = df.where(F.coalesce(place, F.lit(0.0)) < 0.9 * rows / total) if total > rows else df
+    return drawn.select(*columns).limit(rows).collect()
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 4000, id_column: str = "doc_id",
@@ -124,7 +130,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 4000,
     body = labelled[text]
     middle = F.substring(body, F.greatest(F.lit(1), (F.length(body) / 2 - 500).cast("int")), F.lit(1000))
     known = labelled.where(labelled[language].isNotNull() & body.rlike(r"\p{L}"))
-    rows = sample_rows(known, sample, middle.alias("text"), labelled[language].alias("language"))
+    rows = sample_rows(known, sample, id_column, middle.alias("text"), labelled[language].alias("language"))
     rows = [r for r in rows if r["text"]]
     if not rows:
         return docs.select(docs[id_column], F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))

@@ -105,7 +105,7 @@ def grade_documents(docs: DataFrame, rated: DataFrame, wanted: int, keep_from: f
     to tell apart: every text gets the one grade, or null without any.
     """
     known = rated.where(rated[grade].isNotNull() & (F.length(rated[text]) > 0))
-    rows = sample_rows(known, sample, rated[text].alias("text"), rated[grade].cast("int").alias("grade"))
+    rows = sample_rows(known, sample, id_column, rated[text].alias("text"), rated[grade].cast("int").alias("grade"))
     levels = sorted({r["grade"] for r in rows})
     filled = F.coalesce(F.length(docs[text]) > 0, F.lit(False))
     if len(levels) < 2:

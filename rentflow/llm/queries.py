@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm import language, mixing, quality, token_counts, token_files
+from rentflow.llm import language, lines, mixing, quality, token_counts, token_files, toxicity
 from rentflow.session import run_folder
 
 
@@ -60,3 +60,17 @@ def quality_grades(spark: SparkSession, root: str) -> DataFrame:
     rated = _table(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("grade"))
     graded = quality.grade_documents(docs, docs.where(~held_out).select("doc_id", "text").join(rated, "doc_id"), wanted=1)
     return graded.withColumn("held_out", held_out)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Calibrated toxicity of each document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, root, "documents")
+    held_out = _fold("doc_id", 4, 2)
+    marks = _table(spark, root, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    scored = toxicity.score_toxicity(docs, docs.where(~held_out).select("doc_id", "text").join(marks, "doc_id"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def documents_without_spread_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the lines that stand in ten sources or more."""
+    return lines.remove_spread_lines(_table(spark, root, "documents"), min_sites=10)

@@ -33,6 +33,11 @@ class Words(NamedTuple):
     ends: np.ndarray
     hashes: np.ndarray
     first: np.ndarray
+    running: np.ndarray
+
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """64-bit hashes of any byte ranges; equal bytes have equal hashes wherever they stand."""
+        return mix((self.running[ends] - self.running[starts]) * _power("down", len(self.running))[starts])
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -81,7 +86,7 @@ def words(column: pa.Array, lower: bool = True) -> Words:
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
-        return Words(data, none, none, np.zeros(0, U64), np.zeros(len(offsets), np.int64))
+        return Words(data, none, none, np.zeros(0, U64), np.zeros(len(offsets), np.int64), np.zeros(1, U64))
     space = _SPACE[data]
     cut = np.zeros(n + 1, bool)
     cut[offsets] = True
@@ -95,8 +100,8 @@ def words(column: pa.Array, lower: bool = True) -> Words:
     ends = np.flatnonzero(~space & (after | cut[1:])) + 1
     running = np.zeros(n + 1, U64)
     np.cumsum(_BYTE_VALUES[data] * _power("up", n), out=running[1:])
-    hashes = mix((running[ends] - running[starts]) * _power("down", n)[starts])
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
+    found = Words(data, starts, ends, starts, np.searchsorted(starts, offsets), running)
+    return found._replace(hashes=found.spans(starts, ends))
 
 
 def shingle_sets(found: Words, size: int) -> list[np.ndarray]:

@@ -48,12 +48,12 @@ class WordTable:
         self.values = np.zeros(1 << bits, np.int32)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Position of each hash, -1 where absent."""
+        """Position of each hash, -1 where absent; 0 is never held."""
         out = np.full(len(hashes), -1, np.int64)
         left, at = np.arange(len(hashes)), hashes & self.mask
         while len(left):
             held = self.keys[at]
-            hit = held == hashes[left]
+            hit = (held == hashes[left]) & (held != 0)
             out[left[hit]] = self.values[at[hit]]
             on = ~hit & (held != 0)
             left, at = left[on], (at[on] + np.uint64(1)) & self.mask
