@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm import language, lines, mixing, quality, token_counts, token_files, toxicity
+from rentflow.llm import decontamination, language, lines, mixing, ngram_join, quality, token_counts, token_files, toxicity
 from rentflow.session import run_folder
 
 
@@ -74,3 +74,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_spread_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each document without the lines that stand in ten sources or more."""
     return lines.remove_spread_lines(_table(spark, root, "documents"), min_sites=10)
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Documents linked by sharing 85% of their four-word shingles, with the smallest id each can reach."""
+    return ngram_join.near_copies(_table(spark, root, "documents"), shingle=4, similarity=0.85) \
+        .select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item or a paraphrase of one, with the item and the evidence."""
+    return decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
