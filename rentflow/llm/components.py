@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rentflow.llm.tables import stored
 from rentflow.session import run_folder
 
 
@@ -19,7 +20,7 @@ def components(links: DataFrame) -> DataFrame:
     checkpoint folder; nothing is gathered on the driver.
     """
     spark, folder = links.sparkSession, run_folder(links.sparkSession, "components")
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before, step = None, 0
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

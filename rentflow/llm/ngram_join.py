@@ -116,18 +116,33 @@ def _forest(names: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray
     return names[root[moved]], names[moved]
 
 
-def similar_sketches(sketches: np.ndarray, sizes: np.ndarray, t: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of positions whose sizes and parity sketches allow similarity ``t``."""
-    out = []
-    for i in range(0, len(sizes) - 1):
-        rest = sizes[i + 1:]
-        stop = i + 1 + int(np.searchsorted(rest, sizes[i] / t + 1e-9, side="right"))
-        differ = np.bitwise_count(sketches[i] ^ sketches[i + 1:stop]).sum(axis=1, dtype=np.int64)
-        most = sizes[i] + sizes[i + 1:stop] - 2 * required(sizes[i], sizes[i + 1:stop], t)
-        near = np.flatnonzero(differ <= most) + i + 1
-        out.append(np.stack([np.full(len(near), i), near]))
-    pairs = np.concatenate(out, axis=1) if out else np.zeros((2, 0), np.int64)
-    return pairs[0], pairs[1]
+def similar_sketches(group: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, t: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links between rows of one group whose sizes and parity sketches allow similarity ``t``, as a spanning forest.
+
+    Rows are sorted by group and size. All groups are compared at once: each
+    row with the next one, the one after that, and so on, until the sizes of
+    a group differ too much.
+    """
+    left, a, b, held = np.arange(len(group) - 1), [], [], 0
+    for step in range(1, len(group)):
+        left = left[left + step < len(group)]
+        right = left + step
+        near = (group[left] == group[right]) & (sizes[left] >= t * sizes[right] - 1e-9)
+        left, right = left[near], right[near]
+        if not len(left):
+            break
+        differ = np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1, dtype=np.int64)
+        both = sizes[left] + sizes[right]
+        near = differ <= both - 2 * np.ceil(t / (1 + t) * both - 1e-9)
+        a.append(left[near])
+        b.append(right[near])
+        held += len(a[-1])
+        if held > 1 << 20:
+            x, y = _forest(np.arange(len(group)), np.concatenate(a), np.concatenate(b))
+            a, b, held = [x], [y], 0
+    if not a:
+        return left, left
+    return _forest(np.arange(len(group)), np.concatenate(a), np.concatenate(b))
 
 
 def similar_sets(sets: list[np.ndarray], t: float) -> tuple[np.ndarray, np.ndarray]:
@@ -148,23 +163,27 @@ def similar_sets(sets: list[np.ndarray], t: float) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(a), np.concatenate(b)
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Runs of rows with equal leading columns in a sorted stream."""
+def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups from a stream sorted by its leading columns, with the rows where groups begin and the end."""
     left = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([left, table]) if left is not None else table
-        heads = [table.column(k).to_numpy() for k in range(keys)]
-        cuts = np.flatnonzero(np.any([h[1:] != h[:-1] for h in heads], axis=0)) + 1
-        edges = [0, *cuts.tolist()]
-        for a, b in zip(edges[:-1], edges[1:]):
-            yield table.slice(a, b - a)
-        left = table.slice(edges[-1])
-    if left is not None and len(left):
-        yield left
-
-
-def _blocked(members: DataFrame, key: str, size: str, name: str) -> DataFrame:
+        table = pa.concat_tables([left, table]).combine_chunks() if left is not None else table
+        edges = _edges(table, keys)
+        if len(edges) > 2:
+            yield table.slice(0, edges[-2]), edges[:-1]
+        left = table.slice(edges[-2]) if len(edges) > 1 else None
+    if left is not None:
+        yield left, _edges(left, keys)
+
+
+def _edges(table: pa.Table, keys: int) -> np.ndarray:
+    heads = [table.column(k).to_numpy() for k in range(keys)]
+    inner = np.flatnonzero(np.any([h[1:] != h[:-1] for h in heads], axis=0)) + 1
+    return np.unique([0, *inner, len(table)])
+
+
+def _blocked(members: DataFrame, size: str, name: str) -> DataFrame:
     """Give members of groups larger than a block to one group per pair of blocks: adds ``x`` and ``y``."""
     blocks = F.ceil(F.col(size) / BLOCK).cast("int")
     own = F.pmod(F.xxhash64(name), blocks).cast("int")
@@ -223,34 +242,31 @@ def near_copies(docs: DataFrame, shingle: int = 4, similarity: float = 0.85, id_
 
     kind = docs.schema[id_column].dataType.simpleString()
     rows = stored(plain.mapInArrow(describe, f"id {kind}, digest long, n long, keys array<long>, sketch binary"), "shingle-sets")
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Lists that hold more than one set."""
+        for table, edges in _runs(batches, 1):
+            digest, n = table["digest"].to_numpy(), np.diff(edges)
+            several = digest[edges[:-1]] != digest[edges[1:] - 1]
+            kept = table.filter(pa.array(np.repeat(several, n)))
+            members = pa.array(np.repeat(n[several], n[several]))
+            yield pa.RecordBatch.from_arrays([kept["key"].combine_chunks(), kept["digest"].combine_chunks(), members], ["key", "digest", "members"])
+
     # A task describes a set once; other tasks may have described it too.
-    lists = rows.where(F.col("keys").isNotNull()).select("digest", F.explode("keys").alias("key"))
-    sizes = lists.groupBy("key").agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.count(F.lit(1)).alias("members")) \
-        .where("low <> high").select(F.col("key").alias("_key"), "members")
-    shared = lists.join(sizes, F.col("key") == F.col("_key")).drop("_key")
+    shared = rows.where(F.col("keys").isNotNull()).select(F.explode("keys").alias("key"), "digest") \
+        .repartition("key").sortWithinPartitions("key", "digest").mapInArrow(meet, "key long, digest long, members long")
     sketches = rows.where(F.col("sketch").isNotNull()).select(F.col("digest").alias("_digest"), "n", "sketch").dropDuplicates(["_digest"])
-    posted = _blocked(shared.join(sketches, F.col("digest") == F.col("_digest")), "key", "members", "digest")
+    posted = _blocked(shared.join(sketches, F.col("digest") == F.col("_digest")), "members", "digest")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = [], []
-        for group in _groups(batches, 3):
-            if len(group) < 2:
-                continue
-            names, where = np.unique(group["digest"].to_numpy(), return_index=True)
-            n = group["n"].to_numpy()[where]
-            order = np.argsort(n, kind="stable")
-            bits = np.frombuffer(b"".join(group["sketch"].take(pa.array(where[order])).to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
-            x, y = _forest(names[order], *similar_sketches(bits, n[order], t))
-            a.append(x)
-            b.append(y)
-            if len(a) > 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
-                a, b = [], []
-        if a:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
-
-    met = posted.select("key", "x", "y", "digest", "n", "sketch").repartition("key", "x", "y").sortWithinPartitions("key", "x", "y") \
-        .mapInArrow(scan, "a long, b long").distinct()
+        for table, edges in _runs(batches, 3):
+            names, bits = table["digest"].to_numpy(), b"".join(table["sketch"].to_pylist())
+            group = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+            a, b = similar_sketches(group, table["n"].to_numpy(), np.frombuffer(bits, np.uint64).reshape(-1, SKETCH_WORDS), t)
+            apart = names[a] != names[b]
+            yield pa.RecordBatch.from_arrays([pa.array(names[a][apart]), pa.array(names[b][apart])], ["a", "b"])
+
+    met = posted.select("key", "x", "y", "digest", "n", "sketch").repartition("key", "x", "y") \
+        .sortWithinPartitions("key", "x", "y", "n").mapInArrow(scan, "a long, b long")
     clusters = stored(components(met), "shingle-clusters")
 
     # Exact comparison: one text per distinct set, within its cluster.
@@ -258,17 +274,19 @@ def near_copies(docs: DataFrame, shingle: int = 4, similarity: float = 0.85, id_
     wanted = clusters.join(counts, F.col("component") == F.col("_component")).drop("_component")
     holders = rows.where(F.col("digest").isNotNull() & F.col("sketch").isNotNull()).groupBy("digest").agg(F.min("id").alias("holder"))
     wanted = stored(wanted.join(holders, F.col("node") == F.col("digest")).select("node", "component", "members", "holder"), "shingle-holders")
-    texts = _blocked(plain.join(wanted, F.col("id") == F.col("holder")), "component", "members", "node")
+    texts = _blocked(plain.join(wanted, F.col("id") == F.col("holder")), "members", "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, 3):
-            names = group["node"].to_numpy()
-            sets = [s for part in group.combine_chunks().to_batches() for cut in slices(part) for s in shingle_sets(words(cut.column("text")), shingle)]
-            # Rows that share a holder's id but hold another text drop out here.
-            own = [i for i, s in enumerate(sets) if len(s) and set_digest(s) == names[i]]
-            if len(own) > 1:
-                a, b = _forest(names[own], *similar_sets([sets[i] for i in own], t))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        for table, edges in _runs(batches, 3):
+            for first, end in zip(edges[:-1], edges[1:]):
+                group = table.slice(first, end - first)
+                names = group["node"].to_numpy()
+                sets = [s for part in group.to_batches() for cut in slices(part) for s in shingle_sets(words(cut.column("text")), shingle)]
+                # Rows that share a holder's id but hold another text drop out here.
+                own = [i for i, s in enumerate(sets) if len(s) and set_digest(s) == names[i]]
+                if len(own) > 1:
+                    a, b = _forest(names[own], *similar_sets([sets[i] for i in own], t))
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     links = texts.select("component", "x", "y", "node", "text").repartition("component", "x", "y") \
         .sortWithinPartitions("component", "x", "y").mapInArrow(compare, "a long, b long")
