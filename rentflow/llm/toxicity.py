@@ -72,30 +72,29 @@ def terms(found: Words) -> list[np.ndarray]:
 
 def fit_lexicon(column: pa.Array, toxic: np.ndarray, least: float = 1.3, prior: float = 10.0, size: int = 20_000) -> Lexicon:
     """Terms found mostly in toxic texts, weighted by log odds that a prior draws to the base rate."""
-    found = words(column)
-    doc = np.repeat(np.arange(len(column)), np.diff(found.first))
     base = min(max(toxic.mean() if len(toxic) else 0.0, 1e-3), 1 - 1e-3)
-    hashes, weights = [], []
-    for part in terms(found):
-        pairs = _distinct_pairs(part, doc)
-        named, inverse = np.unique(pairs[0], return_inverse=True)
-        bad = np.bincount(inverse, toxic[pairs[1].astype(np.int64)], len(named))
-        good = np.bincount(inverse, minlength=len(named)) - bad
-        weight = np.log((bad + prior * base) / (good + prior * (1 - base))) - np.log(base / (1 - base))
-        keep = (weight >= least) & (bad >= 3) & (named != 0)
-        hashes.append(named[keep])
-        weights.append(weight[keep])
-    hashes, weights = np.concatenate(hashes), np.concatenate(weights)
-    hashes, where = np.unique(hashes, return_index=True)
-    top = np.argsort(-weights[where], kind="stable")[:size]
-    return Lexicon(hashes[top], weights[where][top])
-
-
-def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    order = np.lexsort((b, a))
-    a, b = a[order], b[order]
-    new = np.concatenate([np.ones(min(1, len(a)), bool), (a[1:] != a[:-1]) | (b[1:] != b[:-1])])
-    return np.stack([a[new], b[new].astype(np.uint64)])
+    seen: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    row = 0
+    for part in slices(pa.record_batch([column], ["text"])):
+        found = words(part.column(0))
+        doc = np.repeat(np.arange(part.num_rows), np.diff(found.first)).astype(np.uint64)
+        for named in terms(found):
+            # One row per term and text, then texts counted per term.
+            mixed = np.unique(np.stack([named, doc], axis=1).view([("term", np.uint64), ("doc", np.uint64)]).ravel())
+            term, first, n = np.unique(mixed["term"], return_index=True, return_counts=True)
+            if len(term):
+                bad = np.add.reduceat(toxic[row + mixed["doc"].astype(np.int64)], first)
+                seen.append((term, bad, n))
+        row += part.num_rows
+    if not seen:
+        return Lexicon(np.zeros(0, np.uint64), np.zeros(0))
+    term, bad, n = map(np.concatenate, zip(*seen))
+    term, inverse = np.unique(term, return_inverse=True)
+    bad, n = np.bincount(inverse, bad), np.bincount(inverse, n)
+    weight = np.log((bad + prior * base) / (n - bad + prior * (1 - base))) - np.log(base / (1 - base))
+    keep = np.flatnonzero((weight >= least) & (bad >= 3) & (term != 0))
+    top = keep[np.argsort(-weight[keep], kind="stable")[:size]]
+    return Lexicon(term[top], weight[top])
 
 
 class Featurizer:
@@ -141,7 +140,7 @@ class Featurizer:
             total(hidden, offsets) / count, np.log1p(n)], axis=1)
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3, sample: int = 9000, folds: int = 3,
+def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3, sample: int = 6000, folds: int = 3,
                    id_column: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
     """Calibrated toxicity of every whole text: id, score (0 to 1), predicted (1 from ``threshold`` on).
 
@@ -162,7 +161,9 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3,
     fold, seen = np.arange(len(rows)) % folds, np.zeros((len(rows), len(FEATURES)))
     for k in range(folds):
         others, own = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
-        seen[own] = Featurizer(fit_lexicon(texts.take(pa.array(others)), toxic[others])).features(texts.take(pa.array(own)))
+        made = Featurizer(fit_lexicon(texts.take(pa.array(others)), toxic[others]))
+        kept = pa.record_batch([texts.take(pa.array(own))], ["text"])
+        seen[own] = np.concatenate([made.features(part.column(0)) for part in slices(kept)])
     lexicon = fit_lexicon(texts, toxic)
 
     spark = docs.sparkSession
