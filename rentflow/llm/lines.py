@@ -20,7 +20,7 @@ NEAR = 0.05
 
 def line_hash(line: Column) -> Column:
     """Hash of a line without surrounding white space; null for blank lines."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
+    bare = F.btrim(line, F.lit(" \t\r\f\v"))
     return F.when(bare != "", F.xxhash64(bare))
 
 
