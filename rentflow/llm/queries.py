@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm import decontamination, language, lines, mixing, ngram_join, quality, token_counts, token_files, toxicity
+from rentflow.llm import decontamination, language, lines, mixing, neighbours, ngram_join, quality, token_counts, token_files, toxicity
 from rentflow.session import run_folder
 
 
@@ -85,3 +85,8 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item or a paraphrase of one, with the item and the evidence."""
     return decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings found for every one whose id is divisible by 20."""
+    return neighbours.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
