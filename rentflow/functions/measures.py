@@ -59,8 +59,8 @@ def cents(c: Column | str) -> Column:
 
 
 def duration_seconds(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from start to end (difference of epoch seconds)."""
-    return F.unix_timestamp(_col(end)) - F.unix_timestamp(_col(start))
+    """Whole seconds of wall-clock time from start to end, so clock changes of the session's time zone don't count."""
+    return F.timestamp_diff("SECOND", _col(start).cast("timestamp_ntz"), _col(end).cast("timestamp_ntz"))
 
 
 def duration_hours(seconds: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rentflow.functions.measures import exact_sum, half_up_mean, month_start, round2
-from rentflow.operators.joins import join_dimension, with_pickup_location, with_vehicle
+from rentflow.operators.joins import with_pickup_location, with_vehicle
 from rentflow.operators.ranking import top_k, top_k_per_group
 from rentflow.operators.scans import global_row_number
 
@@ -171,9 +171,8 @@ def expired_license_rentals(rentals: DataFrame, users: DataFrame) -> DataFrame:
     """Rentals that start after the renting customer's license expiry date."""
     dim = users.where(F.col("driver_license_expiry").isNotNull()).select(
         F.col("user_id").alias("_uid"), "driver_license_expiry")
-    joined = join_dimension(
-        rentals.select("rental_id", "user_id", "rental_start_time", "total_amount", "rental_date"),
-        dim, F.col("user_id") == F.col("_uid"))
+    joined = rentals.select("rental_id", "user_id", "rental_start_time", "total_amount", "rental_date") \
+        .join(dim, F.col("user_id") == F.col("_uid"))
     kept = joined.where(F.col("driver_license_expiry") < F.col("rental_date"))
     return kept.select("rental_id", "user_id", "rental_start_time", "total_amount", "driver_license_expiry",
                        F.datediff("rental_date", "driver_license_expiry").alias("days_expired"))
@@ -198,7 +197,7 @@ def monthly_brand_revenue_share(rentals: DataFrame, vehicles: DataFrame) -> Data
     month_total = F.sum("_sum").over(Window.partitionBy("month"))
     return agg.select(
         "month", "brand", "rentals", F.col("_sum").cast("double").alias("revenue"),
-        F.when(month_total != 0, (F.col("_sum") / month_total).cast("double")).alias("revenue_share"),
+        F.when(month_total != 0, F.col("_sum").cast("double") / month_total.cast("double")).alias("revenue_share"),
     )
 
 

@@ -1,52 +1,32 @@
 """Fact-to-dimension joins of clean rentals.
 
-All joins are single-key inner equi-joins on exact text. A dimension is
-broadcast only after a bounded count proves it small (``limit(n + 1)`` stops
-reading after n + 1 rows); otherwise Spark plans a shuffle join and adaptive
-execution splits a hot key's partition (skew join), so a customer holding a
+All joins are single-key inner equi-joins on exact text, without hints: Spark
+broadcasts a dimension whose measured size is small, and adaptive execution
+splits a hot key's partition (skew join) otherwise, so a customer holding a
 large share of rentals never lands in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_dimension(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when its size is proven under the bound."""
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, condition: Column | str,
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Inner join of a fact with a dimension, broadcasting only a proven-small dimension."""
-    return fact.join(sized_dimension(dim, max_rows), condition, "inner")
-
 
 def with_pickup_location(rentals: DataFrame, locations: DataFrame) -> DataFrame:
     """Clean rentals with the id, name, city and state of their clean pickup location."""
     dim = locations.select("location_id", "location_name", "city", "state")
-    return join_dimension(rentals, dim, F.col("pickup_location") == F.col("location_id"))
+    return rentals.join(dim, F.col("pickup_location") == F.col("location_id"))
 
 
 def with_vehicle(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Clean rentals with the type and brand of their clean vehicle."""
     dim = vehicles.select(F.col("vehicle_id").alias("_vid"), "vehicle_type", "brand")
-    joined = join_dimension(rentals, dim, F.col("vehicle_id") == F.col("_vid"))
+    joined = rentals.join(dim, F.col("vehicle_id") == F.col("_vid"))
     return joined.drop("_vid")
 
 
 def with_user(rentals: DataFrame, users: DataFrame) -> DataFrame:
     """Clean rentals with the first name, last name and email of their clean user."""
     dim = users.select(F.col("user_id").alias("_uid"), "first_name", "last_name", "email")
-    joined = join_dimension(rentals, dim, F.col("user_id") == F.col("_uid"))
+    joined = rentals.join(dim, F.col("user_id") == F.col("_uid"))
     return joined.drop("_uid")

@@ -1,8 +1,9 @@
 """Publishing the nine output tables for SQL, and archiving them per run.
 
 Outputs live under one root, one Parquet folder per table. They are exposed
-as external catalog tables, refreshed before every query so an overwritten
-folder is never read through a stale file listing.
+as temporary views of this session, made anew before every query so an
+overwritten folder is never read through a stale file listing. Tables of the
+same names in the caller's catalog are neither changed nor dropped.
 
 Archiving copies a published folder to ``<destination>run_id=<run>/`` and
 checks the copy row for row (count and an order-free checksum) before it is
@@ -35,10 +36,9 @@ def output_path(output: str, table: str) -> str:
 
 
 def register_outputs(spark: SparkSession, output: str, tables=tuple(OUTPUT_PATHS)) -> list[str]:
-    """Expose each output folder as an external table of its name; returns the names."""
+    """Expose each output folder as a temporary view of its name; returns the names."""
     for name in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=output_path(output, name), source="parquet")
+        spark.read.parquet(output_path(output, name)).createOrReplaceTempView(name)
     return list(tables)
 
 
@@ -49,8 +49,6 @@ def query_published(spark: SparkSession, output: str, sql: str, save_to: str | N
     With ``save_to`` the result is also written there as CSV with a header.
     """
     register_outputs(spark, output, tables)
-    for name in tables:
-        spark.catalog.refreshTable(name)
     result = spark.sql(sql)
     if save_to:
         result.write.mode("overwrite").option("header", "true").csv(save_to)

@@ -93,7 +93,7 @@ def check_feed_headers(spark: SparkSession, source: FeedSource) -> None:
             source.read(spark, feed)
         return
     folders = {feed: source.path(feed) for feed in ("users", "vehicles", "locations", "rental_transactions")}
-    findings = audit_headers(landed_headers(spark, folders)).limit(20).collect()
+    findings = audit_headers(landed_headers(spark, folders)).collect()
     if findings:
         raise HeaderAuditError("; ".join(
             f"{r['table_name']} {r['file_name']}: {r['problem']} {r['column_name'] or ''}".strip()

@@ -134,6 +134,15 @@ def test_nightly_run_registers_queries_and_archives(spark, scratch_dir):
         jobs.nightly_refresh(spark, FeedSource(root), out, archive, "r1")
 
 
+def test_queries_leave_tables_of_the_same_name_alone(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "out")
+    spark.range(3).write.parquet(publish.output_path(out, "users"))
+    spark.range(7).write.saveAsTable("default.users", path=os.path.join(scratch_dir, "own"))
+    assert publish.query_published(spark, out, "SELECT * FROM users", tables=("users",)).count() == 3
+    assert spark.table("default.users").count() == 7
+    spark.catalog.dropTempView("users")
+
+
 def test_query_sees_latest_overwrite(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     path = publish.output_path(out, "daily_metrics")
