@@ -153,6 +153,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3,
     """
     known = labelled.where(labelled[label].isNotNull() & labelled[text].isNotNull())
     rows = sample_rows(known, sample, id_column, labelled[text].alias("text"), labelled[label].cast("int").alias("label"))
+    # Shuffled within each label, so that every fold and the calibration rows hold both.
+    rows = sorted((rows[i] for i in np.random.default_rng(0).permutation(len(rows))), key=lambda r: r["label"])
     toxic = np.array([r["label"] for r in rows], np.float64)
     if len(set(toxic)) < 2:
         only = float(toxic[0]) if len(toxic) else 0.0
