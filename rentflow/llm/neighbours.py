@@ -1,19 +1,23 @@
 """Approximate nearest neighbours by inner product over a neighbour graph.
 
-NN-descent builds the graph: every vector starts with neighbours from its own
-cell of sign patterns, and in each round Spark joins bring it the neighbours
+NN-descent builds the graph: every vector starts with the nearest of its own
+region, for a few ways to cut space into regions, and in each round Spark joins bring it the neighbours
 of its neighbours, of which it keeps the nearest. A query walks the finished
 graph greedily: it keeps the nearest vectors found so far and looks at their
 neighbours in turn.
 
-Both use one step. Vectors are dealt to tasks of bounded size, and each task
-receives the neighbour lists and vectors that its own rows need, once each.
+Both use one step. Vectors are dealt to tasks of bounded size, those near the
+same pivot together, and each task receives the neighbour lists and vectors
+that its own rows need, once each.
+Lists begin with the neighbours found in the last step, and say how many these
+are: two old acquaintances have nothing new to tell each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log2
+from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +25,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rentflow.llm.language import sample_rows
 from rentflow.llm.ngram_join import _runs
 from rentflow.llm.tables import stored
 
 #: Neighbours that each vector keeps, and rows that one task improves at a time.
 DEGREE = 24
-TASK_ROWS = 4096
-CELL = 16
+TASK_ROWS = 2048
+#: Most pivots that the driver draws and sends to every task.
+PIVOTS = 2048
+#: Ways to cut space into regions.
+DEALS = 3
+#: Rows compared with their whole block at a time.
+SLAB = 256
 STATE, LISTS, VECTORS = 0, 1, 2
 
 
@@ -40,58 +50,113 @@ def usable_vectors(df: DataFrame, id_column: str = "vec_id", vector: str = "embe
     return kept.where(F.size("vector") == F.lit(usual)).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def first_neighbours(vectors: DataFrame, rows: int, deals: int = 3) -> DataFrame:
-    """Start lists (id, near) from cells of about CELL members.
+def dealt(vectors: DataFrame, rows: int, deal: int = 0) -> DataFrame:
+    """Vectors with a ``place`` from 0 to 1 that sets those of one region side by side.
 
-    Each deal groups vectors by the signs of other components, and one more
-    deals them at random, which links the cells. Cells are split further when
-    many vectors are alike.
+    A region is what lies nearest to one of at most PIVOTS vectors drawn from
+    all, others for each ``deal``. Within it places are even, so equal shares of the line hold equal
+    numbers of rows however large a region is.
     """
-    bits = max(0, ceil(log2(max(1, rows / CELL))))
-    size = F.size("vector")
-    cells = [F.xxhash64(F.lit(d), F.transform(F.slice("vector", (size * d / deals).cast("int") + 1, F.lit(bits)), lambda x: x > 0))
-             for d in range(deals)]
-    cells.append(F.pmod(F.xxhash64(F.lit(7), "id"), F.lit(1 << bits)))
-    celled = vectors.select("id", F.explode(F.array(*cells)).alias("cell"))
-    parts = celled.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / CELL).alias("parts")).withColumnRenamed("cell", "_cell")
-    split = celled.join(parts, F.col("cell") == F.col("_cell")).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-    members = split.groupBy("cell", "part").agg(F.collect_set("id").alias("near"))
-    return members.select(F.explode("near").alias("id"), "near").groupBy("id") \
-        .agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    lots = vectors.withColumn("lot", F.xxhash64(F.lit(deal), "id"))
+    drawn = sample_rows(lots, min(PIVOTS, 32 + rows // TASK_ROWS), "lot", F.col("vector"))
+    if len(drawn) < 2:
+        return vectors.withColumn("place", F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30))
+    pivots = np.array([r["vector"] for r in drawn], np.float32)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                points = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
+                yield batch.append_column("region", pa.array(np.argmax(points @ pivots.T, axis=1)))
+
+    located = stored(vectors.mapInArrow(locate, "id long, vector array<float>, region long"), "regions")
+    counts = dict(located.groupBy("region").count().collect())
+    before = np.cumsum([0, *(counts.get(r, 0) for r in range(len(pivots)))]) / rows
+    start, end = (F.get(F.lit(x.tolist()), F.col("region").cast("int")) for x in (before[:-1], before[1:]))
+    within = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
+    return located.select("id", "vector", (start + (end - start) * within).alias("place"))
+
+
+def block_neighbours(placed: DataFrame, tasks: int) -> DataFrame:
+    """(id, near, products): the DEGREE nearest of the about TASK_ROWS vectors that share a stretch of places."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, edges in _runs(batches, 1):
+            for first, end in zip(edges[:-1], edges[1:]):
+                part = table.slice(first, end - first).combine_chunks()
+                ids = part["id"].to_numpy()
+                points = part["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+                for at in range(0, len(ids), SLAB):
+                    own = np.arange(at, min(at + SLAB, len(ids)))
+                    product = points[own] @ points.T
+                    product[own - at, own] = -np.inf
+                    keep = min(DEGREE, len(ids) - 1)
+                    best = np.argpartition(-product, max(keep - 1, 0), axis=1)[:, :keep]
+                    ends = pa.array(np.arange(len(own) + 1) * keep, pa.int32())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[own]), pa.ListArray.from_arrays(ends, pa.array(ids[best].ravel())),
+                         pa.ListArray.from_arrays(ends, pa.array(np.take_along_axis(product, best, 1).ravel()))], ["id", "near", "products"])
+
+    return placed.select(F.floor(F.col("place") * tasks).alias("task"), "id", "vector").repartition(tasks, "task") \
+        .sortWithinPartitions("task", "id").mapInArrow(compare, "id long, near array<long>, products array<float>")
+
+
+def first_neighbours(deals: list[DataFrame], tasks: int) -> DataFrame:
+    """Start lists (id, near): the DEGREE nearest that any of the ``deals`` brings together."""
+    met = reduce(DataFrame.union, [block_neighbours(placed, tasks) for placed in deals])
+    hits = F.transform(F.arrays_zip("near", "products"), lambda x: F.struct((-x["products"]).alias("far"), x["near"].alias("id")))
+    return met.groupBy("id").agg(F.flatten(F.collect_list(hits)).alias("hits")) \
+        .select("id", F.slice(F.array_distinct(F.array_sort("hits")["id"]), 1, DEGREE).alias("near"))
+
+
+def newest_first(graph: DataFrame) -> DataFrame:
+    """(id, near, new) of an (id, near, fresh): the ``new`` fresh neighbours lead the list."""
+    return graph.select("id", F.array_union("fresh", "near").alias("near"), F.size("fresh").alias("new"))
 
 
 def both_ways(graph: DataFrame) -> DataFrame:
-    """Neighbour lists joined with the DEGREE first ids that have the vector in theirs."""
-    back = graph.select(F.posexplode("near").alias("place", "to"), F.col("id").alias("from")).where(F.col("to") != F.col("from"))
+    """Neighbour lists joined with the DEGREE first ids that have the vector in theirs, newest first."""
+    back = graph.select(F.posexplode("near").alias("place", "to"), F.col("id").alias("from"), "fresh").where(F.col("to") != F.col("from"))
     order = Window.partitionBy("to").orderBy("place", F.xxhash64("from"))
-    heard = back.withColumn("n", F.row_number().over(order)).where(F.col("n") <= DEGREE).groupBy("to").agg(F.collect_list("from").alias("heard"))
-    return graph.join(heard, F.col("id") == F.col("to"), "left") \
-        .select("id", F.array_union("near", F.coalesce("heard", F.array().cast("array<long>"))).alias("near"))
+    first = back.withColumn("fresh", F.array_contains("fresh", F.col("to"))).withColumn("n", F.row_number().over(order)).where(F.col("n") <= DEGREE)
+    heard = first.groupBy("to").agg(F.collect_list("from").alias("heard"), F.collect_list(F.when(F.col("fresh"), F.col("from"))).alias("news"))
+    nobody = F.array().cast("array<long>")
+    return newest_first(graph.join(heard, F.col("id") == F.col("to"), "left").select(
+        "id", F.array_union("near", F.coalesce("heard", nobody)).alias("near"), F.array_union("fresh", F.coalesce("news", nobody)).alias("fresh")))
+
+
+def members_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(task, id): each member of a task's lists once."""
+    for table, edges in _runs(batches, 1):
+        for first, end in zip(edges[:-1], edges[1:]):
+            part = table.slice(first, end - first)
+            ids = np.unique(part["near"].combine_chunks().flatten().to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), part["task"][0].as_py())), pa.array(ids)], ["task", "id"])
 
 
-def improve(state: DataFrame, lists: DataFrame, vectors: DataFrame, keep: int, tasks: int, scored: bool = False) -> DataFrame:
-    """One step for each (id, near) of ``state``: look at its members' lists and keep the ``keep`` nearest of all.
+def improve(state: DataFrame, lists: DataFrame, vectors: DataFrame, keep: int, tasks: int) -> DataFrame:
+    """One step for each (id, near, new) of ``state``: look at its members' lists and keep the ``keep`` nearest of all.
 
-    Equal products go to the smaller id; the row's own id is left out. With
-    ``scored``, adds the products in double precision.
+    Of a new member the whole list counts, of the others what is new in theirs.
+    Returns (id, near, products, fresh): the nearest first with their inner
+    products in double precision, and those that ``state`` didn't have. Equal
+    products go to the smaller id; the row's own id is left out.
     """
-    def task(column: Column) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(tasks))
-
-    no_list, no_vector = F.lit(None).cast("array<long>"), F.lit(None).cast("array<float>")
-    own = state.select(task(F.col("id")).alias("task"), "id", "near")
-    asked = own.select("task", F.explode("near").alias("id")).distinct()
-    told = asked.join(lists, "id").select("task", "id", "near")
-    needed = told.select("task", F.explode("near").alias("id")).union(asked).union(own.select("task", "id")).distinct()
-    sent = own.select("task", F.lit(STATE).alias("kind"), "id", "near", no_vector.alias("vector")) \
-        .union(told.select("task", F.lit(LISTS), "id", "near", no_vector)) \
-        .union(needed.join(vectors, "id").select("task", F.lit(VECTORS), "id", no_list, "vector"))
+    no_list, no_vector, no_count = F.lit(None).cast("array<long>"), F.lit(None).cast("array<float>"), F.lit(0)
+    homes = vectors.select("id", F.floor(F.col("place") * tasks).alias("task"))
+    own = state.join(homes, "id").select("task", "id", "near", "new")
+    asked = own.select("task", F.posexplode("near").alias("place", "id"), "new") \
+        .groupBy("task", "id").agg(F.max(F.col("place") < F.col("new")).alias("whole"))
+    told = asked.join(lists, "id").select("task", "id", F.when(F.col("whole"), F.col("near")).otherwise(F.slice("near", F.lit(1), F.col("new"))).alias("near"), "new")
+    needed = told.select("task", "near").repartition(tasks, "task").sortWithinPartitions("task").mapInArrow(members_once, "task long, id long").union(asked.select("task", "id")).union(own.select("task", "id")).distinct()
+    sent = own.select("task", F.lit(STATE).alias("kind"), "id", "near", "new", no_vector.alias("vector")) \
+        .union(told.select("task", F.lit(LISTS), "id", "near", "new", no_vector)) \
+        .union(needed.join(vectors, "id").select("task", F.lit(VECTORS), "id", no_list, no_count, "vector"))
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in _runs(batches, 1):
             for first, end in zip(edges[:-1], edges[1:]):
                 part = table.slice(first, end - first).combine_chunks()
-                kind, ids = part["kind"].to_numpy(), part["id"].to_numpy()
+                kind, ids, new = (part[name].to_numpy() for name in ("kind", "id", "new"))
 
                 def rows(which: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
                     at = np.flatnonzero(kind == which)
@@ -103,40 +168,45 @@ def improve(state: DataFrame, lists: DataFrame, vectors: DataFrame, keep: int, t
                 order = np.argsort(named)
                 points, named = flat.reshape(len(named), -1)[order], named[order]
                 listed, list_ends, members = rows(LISTS)
-                members = np.searchsorted(named, members)
+                members, news = np.searchsorted(named, members), list_ends[:-1] + new[kind == LISTS]
                 place = np.full(len(named), -1)
                 place[np.searchsorted(named, listed)] = np.arange(len(listed))
                 owners, ends, near = rows(STATE)
                 near, at = np.searchsorted(named, near), np.searchsorted(named, owners)
-                found, products = [], []
+                fresh, found, products, unseen = new[kind == STATE], [], [], []
                 seen = np.zeros(len(named), bool)
+                # Most by which a product in single precision can be off.
+                slack = 2.4e-7 * points.shape[1] * float(np.sqrt(np.einsum("ij,ij->i", points, points).max()))
                 for i in range(len(owners)):
                     own = near[ends[i]:ends[i + 1]]
                     seen[own] = True
-                    for p in place[own].tolist():
+                    for n, p in enumerate(place[own].tolist()):
                         if p >= 0:
-                            seen[members[list_ends[p]:list_ends[p + 1]]] = True
+                            seen[members[list_ends[p]:list_ends[p + 1] if n < fresh[i] else news[p]]] = True
                     seen[at[i]] = False
                     others = np.flatnonzero(seen)
                     seen[others] = False
+                    if len(others) > keep:
+                        # Everything that may tie with the last place stays until exact products and ids decide.
+                        rough = points[others] @ points[at[i]]
+                        least = np.partition(rough, len(rough) - keep)[len(rough) - keep]
+                        others = others[rough >= least - slack * np.linalg.norm(points[at[i]])]
                     product = points[others].astype(np.float64) @ points[at[i]].astype(np.float64)
-                    if len(others) > 4 * keep:
-                        # Everything tied with the last place stays until ids decide.
-                        least = np.partition(product, len(product) - keep)[len(product) - keep]
-                        others, product = others[product >= least], product[product >= least]
                     best = np.lexsort((others, -product))[:keep]
                     found.append(named[others[best]])
+                    unseen.append(named[np.setdiff1d(others[best], own)])
                     products.append(product[best])
                 if len(owners):
+                    ids_of = pa.list_(pa.int64())
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(owners), pa.array(found, pa.list_(pa.int64())), pa.array(products, pa.list_(pa.float64()))],
-                        ["id", "near", "products"])
+                        [pa.array(owners), pa.array(found, ids_of), pa.array(products, pa.list_(pa.float64())), pa.array(unseen, ids_of)],
+                        ["id", "near", "products", "fresh"])
 
-    out = sent.repartition(tasks, "task").sortWithinPartitions("task").mapInArrow(step, "id long, near array<long>, products array<double>")
-    return out if scored else out.drop("products")
+    return sent.repartition(tasks, "task").sortWithinPartitions("task") \
+        .mapInArrow(step, "id long, near array<long>, products array<double>, fresh array<long>")
 
 
-def nearest(df: DataFrame, queries: Column, k: int = 20, rounds: int = 5, walks: int = 3, width: int = 256,
+def nearest(df: DataFrame, queries: Column, k: int = 20, rounds: int = 3, walks: int = 3, width: int = 256,
             id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors found for each row where ``queries`` holds: query_id, rank, vec_id, score.
 
@@ -146,19 +216,23 @@ def nearest(df: DataFrame, queries: Column, k: int = 20, rounds: int = 5, walks:
     or with a null, zero, partly null or non-finite vector take no part;
     repeated ids count once. With fewer than ``k`` others, all are returned.
     """
-    vectors = stored(usable_vectors(df, id_column, vector), "vectors")
-    rows = vectors.count()
+    usable = stored(usable_vectors(df, id_column, vector), "vectors")
+    rows = usable.count()
+    deals = [stored(dealt(usable, rows, deal), "dealt-vectors") for deal in range(DEALS)]
+    vectors = deals[0]
     tasks = max(1, ceil(rows / TASK_ROWS))
-    graph = stored(first_neighbours(vectors, rows), "neighbours")
+    graph = stored(first_neighbours(deals, tasks).withColumn("fresh", F.col("near")), "neighbours")
     for _ in range(rounds):
         lists = stored(both_ways(graph), "neighbour-lists")
-        graph = stored(improve(lists, lists, vectors, DEGREE, tasks), "neighbours")
-    lists = stored(both_ways(graph), "neighbour-lists")
+        graph = stored(improve(lists, lists, vectors, DEGREE, tasks).drop("products"), "neighbours")
+    # To a query every list is new as a whole, and only once.
+    lists = stored(both_ways(graph).withColumn("new", F.lit(0)), "neighbour-lists")
     asked = df.where(queries).select(df[id_column].cast("long").alias("id")).distinct()
-    found = lists.join(asked, "id", "left_semi")
+    walking = stored(lists.join(asked, "id", "left_semi").withColumn("new", F.size("near")), "queries")
+    # A query holds more members than a vector of the graph, so fewer fit a task.
+    tasks = max(1, ceil(walking.count() * width / (2 * DEGREE * TASK_ROWS)))
     for walk in range(walks):
-        found = stored(improve(found, lists, vectors, width if walk < walks - 1 else k, tasks, scored=True), "walks").select("id", "near", "products")
-        if walk < walks - 1:
-            found = found.select("id", "near")
+        found = stored(improve(walking, lists, vectors, width if walk < walks - 1 else k, tasks), "walks")
+        walking = newest_first(found)
     return found.select(F.col("id").alias("query_id"), F.posexplode(F.arrays_zip("near", "products")).alias("place", "hit")) \
         .select("query_id", (F.col("place") + 1).alias("rank"), F.col("hit.near").alias("vec_id"), F.col("hit.products").alias("score"))

@@ -165,16 +165,20 @@ def similar_sets(sets: list[np.ndarray], t: float) -> tuple[np.ndarray, np.ndarr
 
 def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole groups from a stream sorted by its leading columns, with the rows where groups begin and the end."""
-    left = None
+    held: list[pa.Table] = []
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([left, table]).combine_chunks() if left is not None else table
+        if not batch.num_rows:
+            continue
+        held.append(pa.Table.from_batches([batch]))
+        if all(held[0].column(k)[-1] == batch.column(k)[-1] for k in range(keys)):
+            continue
+        table = pa.concat_tables(held).combine_chunks()
         edges = _edges(table, keys)
-        if len(edges) > 2:
-            yield table.slice(0, edges[-2]), edges[:-1]
-        left = table.slice(edges[-2]) if len(edges) > 1 else None
-    if left is not None:
-        yield left, _edges(left, keys)
+        yield table.slice(0, edges[-2]), edges[:-1]
+        held = [table.slice(edges[-2])]
+    if held:
+        table = pa.concat_tables(held).combine_chunks()
+        yield table, _edges(table, keys)
 
 
 def _edges(table: pa.Table, keys: int) -> np.ndarray:
