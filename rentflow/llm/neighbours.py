@@ -73,7 +73,7 @@ def dealt(vectors: DataFrame, rows: int, deal: int = 0) -> DataFrame:
     counts = dict(located.groupBy("region").count().collect())
     before = np.cumsum([0, *(counts.get(r, 0) for r in range(len(pivots)))]) / rows
     start, end = (F.get(F.lit(x.tolist()), F.col("region").cast("int")) for x in (before[:-1], before[1:]))
-    within = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
+    within = F.pmod(F.xxhash64(F.lit(deal), "id"), F.lit(1 << 30)) / float(1 << 30)
     return located.select("id", "vector", (start + (end - start) * within).alias("place"))
 
 
@@ -91,6 +91,10 @@ def block_neighbours(placed: DataFrame, tasks: int) -> DataFrame:
                     product[own - at, own] = -np.inf
                     keep = min(DEGREE, len(ids) - 1)
                     best = np.argpartition(-product, max(keep - 1, 0), axis=1)[:, :keep]
+                    # Where more are as near as the last one kept, the smaller ids stay.
+                    least = np.take_along_axis(product, best, 1).min(axis=1, initial=np.inf)
+                    tied = (product >= least[:, None]).sum(axis=1) > keep
+                    best[tied] = np.argsort(-product[tied], axis=1, kind="stable")[:, :keep]
                     ends = pa.array(np.arange(len(own) + 1) * keep, pa.int32())
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids[own]), pa.ListArray.from_arrays(ends, pa.array(ids[best].ravel())),
