@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentflow.functions.measures import exact_sum, round2
+from rentflow.functions.measures import duration_seconds, exact_sum, round2
 from rentflow.operators.scans import keyed_scan
 
 DAY = 86400
@@ -41,11 +41,10 @@ def vehicle_utilization(rentals: DataFrame) -> DataFrame:
     scanned = keyed_scan(spans, ["vehicle_id"], ["rental_start_time", "rental_end_time"],
                          prev_maxes={"_reach": "rental_end_time"})
     new_from = F.greatest(F.col("rental_start_time"), F.coalesce(F.col("_reach"), F.col("rental_start_time")))
-    added = F.greatest(F.unix_timestamp("rental_end_time") - F.unix_timestamp(new_from), F.lit(0))
+    added = F.greatest(duration_seconds(new_from, "rental_end_time"), F.lit(0))
     rented = scanned.groupBy("vehicle_id").agg(F.sum(added).cast("bigint").alias("rented_seconds"))
     counts = rentals.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("rentals"))
-    bounds = rentals.agg(F.min("rental_start_time").alias("lo"), F.max("rental_end_time").alias("hi")).first()
-    period = 0 if bounds["lo"] is None else int((bounds["hi"] - bounds["lo"]).total_seconds())
+    period = rentals.agg(duration_seconds(F.min("rental_start_time"), F.max("rental_end_time"))).first()[0] or 0
     utilization = F.col("rented_seconds") / F.lit(period) if period else F.lit(None).cast("double")
     return counts.join(rented, "vehicle_id").select(
         "vehicle_id", "rentals", "rented_seconds",

@@ -330,5 +330,5 @@ def published_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 def partitioned_clean_rentals(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_folder(spark, 'partitioned')}/rentals"
-    sinks.write_partitioned_by_date(_rentals(spark, root), path)
+    sinks.write_partitioned_by_date(_rentals(spark, root), path, whole=True)
     return sinks.rows_per_date(spark, path)

@@ -44,13 +44,13 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return int(obs.get["rows"])
 
 
-def write_partitioned_by_date(df: DataFrame, path: str, date_col: str = "rental_date") -> None:
-    """Write ``df`` partitioned by ``date_col``, replacing only the dates it holds.
+def write_partitioned_by_date(df: DataFrame, path: str, date_col: str = "rental_date", whole: bool = False) -> None:
+    """Write ``df`` partitioned by ``date_col``, replacing only the dates it holds, or the ``whole`` table.
 
     Raw rentals arrive in start order, so each task holds a narrow range of
     dates and writes few files; no shuffle is added before the write.
     """
-    write_table(df.sortWithinPartitions(date_col), path, partition_by=[date_col], dynamic_partitions=True)
+    write_table(df.sortWithinPartitions(date_col), path, partition_by=[date_col], dynamic_partitions=not whole)
 
 
 def read_partitioned_by_date(spark: SparkSession, path: str, date_col: str = "rental_date") -> DataFrame:
