@@ -195,7 +195,8 @@ def improve(state: DataFrame, lists: DataFrame, vectors: DataFrame, keep: int, t
                         rough = points[others] @ points[at[i]]
                         least = np.partition(rough, len(rough) - keep)[len(rough) - keep]
                         others = others[rough >= least - slack * np.linalg.norm(points[at[i]])]
-                    product = points[others].astype(np.float64) @ points[at[i]].astype(np.float64)
+                    # Summed row by row, a pair's product is the same in every step, so lists can only get nearer.
+                    product = (points[others].astype(np.float64) * points[at[i]]).sum(axis=1)
                     best = np.lexsort((others, -product))[:keep]
                     found.append(named[others[best]])
                     unseen.append(named[np.setdiff1d(others[best], own)])
@@ -210,13 +211,14 @@ def improve(state: DataFrame, lists: DataFrame, vectors: DataFrame, keep: int, t
         .mapInArrow(step, "id long, near array<long>, products array<double>, fresh array<long>")
 
 
-def nearest(df: DataFrame, queries: Column, k: int = 20, rounds: int = 3, walks: int = 3, width: int = 256,
+def nearest(df: DataFrame, queries: Column, k: int = 20, settled: float = 0.001, width: int = 256,
             id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors found for each row where ``queries`` holds: query_id, rank, vec_id, score.
 
     Nearness is the inner product, meant for vectors of similar length such as
-    normalised embeddings. ``rounds`` steps build the graph and ``walks``
-    steps search it, keeping ``width`` vectors per query. Rows without an id
+    normalised embeddings. Steps build the graph until one changes no more than
+    the share ``settled`` of all neighbours. Each query then walks it, keeping
+    ``width`` vectors, until a step finds it nothing nearer. Rows without an id
     or with a null, zero, partly null or non-finite vector take no part;
     repeated ids count once. With fewer than ``k`` others, all are returned.
     """
@@ -226,17 +228,23 @@ def nearest(df: DataFrame, queries: Column, k: int = 20, rounds: int = 3, walks:
     vectors = deals[0]
     tasks = max(1, ceil(rows / TASK_ROWS))
     graph = stored(first_neighbours(deals, tasks).withColumn("fresh", F.col("near")), "neighbours")
-    for _ in range(rounds):
+    changed = 1.0
+    while changed > settled:
         lists = stored(both_ways(graph), "neighbour-lists")
         graph = stored(improve(lists, lists, vectors, DEGREE, tasks).drop("products"), "neighbours")
+        changed = graph.agg(F.try_divide(F.sum(F.size("fresh")), F.sum(F.size("near")))).first()[0] or 0.0
     # To a query every list is new as a whole, and only once.
     lists = stored(both_ways(graph).withColumn("new", F.lit(0)), "neighbour-lists")
     asked = df.where(queries).select(df[id_column].cast("long").alias("id")).distinct()
     walking = stored(lists.join(asked, "id", "left_semi").withColumn("new", F.size("near")), "queries")
-    # A query holds more members than a vector of the graph, so fewer fit a task.
-    tasks = max(1, ceil(walking.count() * width / (2 * DEGREE * TASK_ROWS)))
-    for walk in range(walks):
-        found = stored(improve(walking, lists, vectors, width if walk < walks - 1 else k, tasks), "walks")
-        walking = newest_first(found)
-    return found.select(F.col("id").alias("query_id"), F.posexplode(F.arrays_zip("near", "products")).alias("place", "hit")) \
+    width, left, ended = max(width, k), walking.count(), []
+    while left or not ended:
+        # A query holds more members than a vector of the graph, so fewer fit a task.
+        tasks = max(1, ceil(left * width / (2 * DEGREE * TASK_ROWS)))
+        found = stored(improve(walking, lists, vectors, width, tasks), "walks")
+        ended.append(found.where(F.size("fresh") == 0))
+        walking = newest_first(found.where(F.size("fresh") > 0))
+        left = walking.count()
+    hits = F.slice(F.arrays_zip("near", "products"), 1, k)
+    return reduce(DataFrame.union, ended).select(F.col("id").alias("query_id"), F.posexplode(hits).alias("place", "hit")) \
         .select("query_id", (F.col("place") + 1).alias("rank"), F.col("hit.near").alias("vec_id"), F.col("hit.products").alias("score"))
