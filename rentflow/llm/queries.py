@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm import decontamination, language, lines, mixing, neighbours, ngram_join, quality, token_counts, token_files, toxicity
+from rentflow.llm import (
+    byte_pairs, decontamination, language, lines, mixing, neighbours, ngram_join, quality,
+    ranked_search, token_counts, token_files, toxicity, vector_codes,
+)
 from rentflow.session import run_folder
 
 
@@ -90,3 +93,23 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings found for every one whose id is divisible by 20."""
     return neighbours.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def compressed_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding as eight codebook indexes, with its error and that of its label."""
+    return vector_codes.compress(_table(spark, root, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    index = ranked_search.index_terms(_table(spark, root, "documents"))
+    return ranked_search.search(index, _table(spark, root, "benchmark"), k=10)
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Number of tokens of each document, with checksums of its ids and of the text decoded from them."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    decoded = byte_pairs.decode(byte_pairs.encode(_table(spark, root, "documents"), tokenizer), tokenizer)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
