@@ -17,7 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentflow.llm.tables import stored
 from rentflow.llm.textbatch import slices, text_bytes, words
 from rentflow.llm.tokenizing import _byte_letters
 from rentflow.llm.word_transducer import Lexicon, compile_lexicon
@@ -34,6 +35,8 @@ LEXICON_WORDS = 1 << 16
 LEXICON_BYTES = 64
 #: Different words that one task counts before it passes its counts on.
 COUNTED_WORDS = 1 << 18
+#: Texts that are decoded at a time.
+DECODED_ROWS = 256
 OTHER, LETTER, NUMBER, SPACE, UNKNOWN = range(5)
 #: Tokenizer settings that this module follows.
 SETTINGS = {"normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}}
@@ -91,9 +94,12 @@ class BytePairs:
         if made["model"]["type"] != "BPE" or any(options) or any(made[k] != v for k, v in SETTINGS.items()):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         self.path, vocabulary = path, made["model"]["vocab"]
-        self.letters = [vocabulary[c] for _, c in sorted(_byte_letters().items())]
+        self.letters = np.array([vocabulary[c] for _, c in sorted(_byte_letters().items())])
         pairs = (m if isinstance(m, list) else m.split(" ") for m in made["model"]["merges"])
         self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
+        ranked = np.array([(a << 32 | b, rank, joined) for (a, b), (rank, joined) in self.merges.items()] or [(-1, 0, 0)], np.int64)
+        self.joined = ranked[:, 2]
+        self.pairs, self.ranks, _ = ranked[np.argsort(ranked[:, 0])].T.copy()
         self.special = {text.encode(): i for text, i in special.items()}
         self.marks = re.compile(b"|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or b"(?!)")
         byte_of = {c: b for b, c in _byte_letters().items()}
@@ -101,13 +107,61 @@ class BytePairs:
         tokens = [shown.get(i, b"") for i in range(max(shown) + 1)]
         self.token_ends = np.cumsum([0, *map(len, tokens)])
         self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.merged = lru_cache(maxsize=1 << 16)(self.merge)
+
+    def lexicon(self, frequent: list[bytes]) -> np.ndarray:
+        """Transducer of the special tokens and some distinct words, for ``encode``."""
+        frequent = [w for w in frequent if w not in self.special]
+        ends = np.cumsum([0, *map(len, frequent)])
+        ids, bounds = self.merge_all(np.frombuffer(b"".join(frequent), np.uint8), ends[:-1], ends[1:])
+        return compile_lexicon([*((w, [i]) for w, i in self.special.items()), *zip(frequent, np.split(ids, bounds[1:-1]))])
+
+    def merge_all(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ordinary words given as byte ranges, and where each word's begin and end.
+
+        Short words are merged together, each by one pair a step; a step's cost for
+        words that have no pair left ends there. Long ones are merged one by one.
+        """
+        word = np.flatnonzero(ends - starts <= LEXICON_BYTES)
+        sizes = (ends - starts)[word]
+        first = np.cumsum(sizes) - sizes
+        ids = self.letters[data[np.arange(sizes.sum()) + np.repeat(starts[word] - first, sizes)]]
+        word, done = np.repeat(word, sizes), []
+        none = len(self.pairs)
+        rank = self._rank(ids, np.arange(len(ids)), word)
+        while len(ids):
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            least = np.minimum.reduceat(rank * len(ids) + np.arange(len(ids)), first)
+            over = least >= none * len(ids)
+            at = least[~over] % len(ids)
+            ended = np.repeat(over, np.diff(first, append=len(ids)))
+            done.append((word[ended], ids[ended]))
+            ids[at] = self.joined[rank[at]]
+            keep = ~ended
+            keep[at + 1] = False
+            place = np.cumsum(keep) - 1
+            ids, word, rank, at = ids[keep], word[keep], rank[keep], place[at]
+            touched = np.unique(np.concatenate([at, at[at > 0] - 1]))
+            rank[touched] = self._rank(ids, touched, word)
+        raw = data.tobytes()
+        for w in np.flatnonzero(ends - starts > LEXICON_BYTES).tolist():
+            merged = self.merge(raw[starts[w]:ends[w]])
+            done.append((np.full(len(merged), w), np.array(merged)))
+        if not done:
+            return ids, np.zeros(len(starts) + 1, np.int64)
+        word, ids = (np.concatenate(x) for x in zip(*done))
+        order = np.argsort(word, kind="stable")
+        return ids[order], np.searchsorted(word[order], np.arange(len(starts) + 1))
+
+    def _rank(self, ids: np.ndarray, at: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Place in the merge list of the pairs that begin at ``at``; the list's length where there is none."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        pair = ids[at] << 32 | ids[after]
+        found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[found] == pair) & (word[at] == word[after]) & (at < after), self.ranks[found], len(self.pairs))
 
     def merge(self, word: bytes) -> list[int]:
-        """Ids of one word: the pair that comes first in the merge list is joined first, the leftmost among equals."""
-        if word in self.special:
-            return [self.special[word]]
-        ids: list[int | None] = [self.letters[b] for b in word]
+        """Ids of one ordinary word: the pair that comes first in the merge list is joined first, the leftmost among equals."""
+        ids: list[int | None] = self.letters[list(word)].tolist()
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         waiting = [(*self.merges[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
         heapify(waiting)
@@ -172,10 +226,13 @@ class BytePairs:
     def encode(self, column: pa.Array, lexicon: Lexicon) -> pa.ListArray:
         """Ids of each text; null counts as empty."""
         data, starts, ends, which, first = self.distinct(column)
-        places, raw = lexicon.find(data, starts, ends).tolist(), data.tobytes()
-        ids = [lexicon.ids_of(p) if p >= 0 else self.merged(raw[a:b]) for p, a, b in zip(places, starts.tolist(), ends.tolist())]
-        bounds = np.cumsum([0, *map(len, ids)])
-        flat, sizes = _gather(np.fromiter(chain.from_iterable(ids), np.int32, int(bounds[-1])), bounds, which)
+        place = lexicon.find(data, starts, ends)
+        new = np.flatnonzero(place < 0)
+        merged, bounds = self.merge_all(data, starts[new], ends[new])
+        # One pool: the lexicon's ids, then those of the words that it doesn't hold.
+        pool = np.concatenate([lexicon.ids, merged]).astype(np.int32)
+        place[new] = len(lexicon.ends) - 1 + np.arange(len(new))
+        flat, sizes = _gather(pool, np.concatenate([lexicon.ends, bounds[1:] + len(lexicon.ids)]), place[which])
         return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes))[first], pa.int32()), pa.array(flat))
 
     def decode(self, column: pa.ListArray) -> pa.Array:
@@ -205,7 +262,7 @@ def _mapped(name: str) -> Lexicon:
 
 
 def frequent_words(docs: DataFrame, tokenizer: str, text: str = "text", most: int = LEXICON_WORDS) -> list[bytes]:
-    """The ``most`` frequent words of all texts, but for those longer than LEXICON_BYTES."""
+    """At most ``most`` frequent words of all texts, none longer than LEXICON_BYTES."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made, counts = byte_pairs(tokenizer), Counter()
 
@@ -216,7 +273,7 @@ def frequent_words(docs: DataFrame, tokenizer: str, text: str = "text", most: in
             for part in slices(batch):
                 data, starts, ends, which, _ = made.distinct(part.column(0))
                 raw, times = data.tobytes(), np.bincount(which, minlength=len(starts))
-                short = ends - starts <= LEXICON_BYTES
+                short = (ends - starts <= LEXICON_BYTES) & (starts < ends)
                 for a, b, n in zip(starts[short].tolist(), ends[short].tolist(), times[short].tolist()):
                     counts[raw[a:b]] += n
                 if len(counts) > COUNTED_WORDS:
@@ -224,15 +281,20 @@ def frequent_words(docs: DataFrame, tokenizer: str, text: str = "text", most: in
                     counts.clear()
         yield told()
 
-    found = docs.select(docs[text].alias("text")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in found.orderBy(F.desc("n"), "word").limit(most).select("word").collect()]
+    counted = docs.select(docs[text].alias("text")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = stored(counted.where("n > 1").withColumn("level", F.floor(8 * F.log2("n"))), "word-counts")
+    # Whole levels of frequency are taken while they fit, so no task or driver ever sorts all words.
+    levels = counts.groupBy("level").count().orderBy(F.desc("level")).collect()
+    taken = sum(total <= most for total in accumulate(r["count"] for r in levels))
+    least = levels[taken - 1]["level"] if taken else float("inf")
+    return [bytes(r["word"]) for r in counts.where(F.col("level") >= least).select("word").collect()]
 
 
 def share_lexicon(docs: DataFrame, tokenizer: str, text: str = "text") -> str:
     """Compile the frequent words of ``docs`` and hand the file to all executors; returns its name."""
-    merge, name = byte_pairs(tokenizer).merge, f"lexicon-{uuid.uuid4().hex}.npy"
+    name = f"lexicon-{uuid.uuid4().hex}.npy"
     path = os.path.join(SparkFiles.getRootDirectory(), name)
-    np.save(path, compile_lexicon((w, merge(w)) for w in frequent_words(docs, tokenizer, text)))
+    np.save(path, byte_pairs(tokenizer).lexicon(frequent_words(docs, tokenizer, text)))
     docs.sparkSession.sparkContext.addFile(path)
     return name
 
@@ -262,7 +324,9 @@ def decode(encoded: DataFrame, tokenizer: str, id_column: str = "doc_id", ids: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = byte_pairs(tokenizer)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["ids"], made.decode(batch["ids"])], ["id", "ids", "text"])
+            for at in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(at, DECODED_ROWS)
+                yield pa.RecordBatch.from_arrays([part["id"], part["ids"], made.decode(part["ids"])], ["id", "ids", "text"])
 
     return encoded.select(encoded[id_column].alias("id"), encoded[ids].alias("ids")) \
         .mapInArrow(run, f"id {kind}, ids array<int>, text string").withColumnRenamed("id", id_column)

@@ -25,7 +25,7 @@ def odd_texts(n):
 
 def test_ids_and_texts_equal_the_library(path):
     made, library, texts = BytePairs(path), Tokenizer.from_file(path), odd_texts(4000)
-    lexicon = Lexicon(compile_lexicon((w, made.merge(w)) for w in [b" a", b"'s", b"a", b"<|endoftext|>", b"at"]))
+    lexicon = Lexicon(made.lexicon([b" a", b"'s", b"a", b"at"]))
     ids = made.encode(pa.array(texts), lexicon)
     expected = [e.ids for e in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     assert ids.to_pylist() == expected
