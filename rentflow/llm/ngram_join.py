@@ -13,9 +13,9 @@ of them, so:
 
 A set size is light as long as its subsets cost less than its inverted lists.
 
-Every list is then scanned once, in blocks of bounded size. A 512-bit parity
-sketch of each set bounds the difference of two sets from below, which rules
-out nearly all pairs without losing one. What passes is reduced to a spanning
+Lists with the same members count once. Every list is scanned in blocks of bounded size. A parity
+sketch of each set, as long as its size needs, bounds the difference of two
+sets from below, which rules out nearly all pairs without losing one. What passes is reduced to a spanning
 forest per list, so even a list of thousands of near copies adds no more rows
 than it has members. The forests join into clusters, and within a cluster all
 sets are compared exactly.
@@ -36,11 +36,14 @@ from rentflow.llm.components import components
 from rentflow.llm.tables import stored
 from rentflow.llm.textbatch import mix, shingle_sets, slices, words
 
-SKETCH_WORDS = 8
+#: Bits of the shortest sketch, and bits per shingle that tell unrelated sets apart.
+SKETCH_BITS, BITS_PER_SHINGLE = 512, 0.75
 #: Members that one task compares with each other or with as many others.
 BLOCK = 2048
 #: Comparing two members of an inverted list costs about as much as this many subset rows.
 LIST_COST = 8
+#: Cells of the table from which common shingles are counted, a slice at a time.
+TABLE_CELLS = 1 << 23
 #: Most shingles whose frequency orders the inverted lists: a fixed bound on what is broadcast.
 FREQUENT = 1 << 17
 
@@ -73,12 +76,26 @@ def set_digest(found: np.ndarray) -> int:
     return int(mix(mix(found).sum(keepdims=True) + np.uint64(len(found)))[0].view(np.int64))
 
 
+def sketch_level(n: np.ndarray) -> np.ndarray:
+    """How often the shortest sketch is doubled for sets of ``n`` shingles."""
+    return np.ceil(np.log2(np.maximum(BITS_PER_SHINGLE * n / SKETCH_BITS, 1))).astype(np.int64)
+
+
 def parity_sketch(found: np.ndarray) -> bytes:
-    """512 bits, each the parity of the elements that fall on it: two sketches differ in no more bits than their sets."""
-    counts = np.bincount((found >> np.uint64(20) & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    """Bits that are each the parity of the elements that fall on them: two sketches differ in no more bits than their sets."""
+    bits = SKETCH_BITS << int(sketch_level(np.array(len(found))))
+    counts = np.bincount((found >> np.uint64(20) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits(counts & 1).tobytes()
 
 
+def folded(sketch: np.ndarray, bits: int) -> np.ndarray:
+    """Sketches (one a row) cut to ``bits``, as shorter sketches of the same sets would be."""
+    while 64 * sketch.shape[1] > bits:
+        half = sketch.shape[1] // 2
+        sketch = sketch[:, :half] ^ sketch[:, half:]
+    return sketch
+
+
 def join_keys(found: np.ndarray, t: float, light: int, frequent: np.ndarray) -> np.ndarray:
     """Keys under which a sorted set meets its possible partners: subset hashes and rarest shingles."""
     n, keys = len(found), []
@@ -116,14 +133,34 @@ def _forest(names: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray
     return names[root[moved]], names[moved]
 
 
-def similar_sketches(group: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, t: float) -> tuple[np.ndarray, np.ndarray]:
+def similar_sketches(group: np.ndarray, sizes: np.ndarray, sketches: list[bytes], t: float) -> tuple[np.ndarray, np.ndarray]:
     """Links between rows of one group whose sizes and parity sketches allow similarity ``t``, as a spanning forest.
 
-    Rows are sorted by group and size. All groups are compared at once: each
-    row with the next one, the one after that, and so on, until the sizes of
-    a group differ too much.
+    Rows are sorted by group and size. Sets with sketches of one length are
+    compared with each other and with larger ones, whose sketches are folded.
+    """
+    level, a, b = sketch_level(sizes), [], []
+    reach = sketch_level(sizes / t)
+    for step in np.unique(level).tolist():
+        bits = SKETCH_BITS << step
+        rows = np.flatnonzero((level >= step) & (level <= reach[level == step].max()))
+        table = np.empty((len(rows), bits // 64), np.uint64)
+        for own in np.unique(level[rows]).tolist():
+            at = np.flatnonzero(level[rows] == own)
+            table[at] = folded(np.frombuffer(b"".join([sketches[i] for i in rows[at].tolist()]), np.uint64).reshape(len(at), -1), bits)
+        x, y = _near_rows(group[rows], sizes[rows], table, level[rows] == step, t)
+        a.append(rows[x])
+        b.append(rows[y])
+    return _forest(np.arange(len(group)), np.concatenate(a), np.concatenate(b))
+
+
+def _near_rows(group: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, first: np.ndarray, t: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links from rows flagged ``first`` to later ones of their group.
+
+    All groups are compared at once: each row with the next one, the one after
+    that, and so on, until the sizes of a group differ too much.
     """
-    left, a, b, held = np.arange(len(group) - 1), [], [], 0
+    left, a, b, held = np.flatnonzero(first), [], [], 0
     for step in range(1, len(group)):
         left = left[left + step < len(group)]
         right = left + step
@@ -131,33 +168,42 @@ def similar_sketches(group: np.ndarray, sizes: np.ndarray, sketches: np.ndarray,
         left, right = left[near], right[near]
         if not len(left):
             break
-        differ = np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1, dtype=np.int64)
         both = sizes[left] + sizes[right]
-        near = differ <= both - 2 * np.ceil(t / (1 + t) * both - 1e-9)
-        a.append(left[near])
-        b.append(right[near])
+        most = both - 2 * np.ceil(t / (1 + t) * both - 1e-9)
+        rows = max(1, TABLE_CELLS // sketches.shape[1])
+        differ = np.concatenate([np.bitwise_count(sketches[left[i:i + rows]] ^ sketches[right[i:i + rows]]).sum(axis=1, dtype=np.int64)
+                                 for i in range(0, len(left), rows)])
+        a.append(left[differ <= most])
+        b.append(right[differ <= most])
         held += len(a[-1])
         if held > 1 << 20:
             x, y = _forest(np.arange(len(group)), np.concatenate(a), np.concatenate(b))
             a, b, held = [x], [y], 0
-    if not a:
-        return left, left
-    return _forest(np.arange(len(group)), np.concatenate(a), np.concatenate(b))
+    return (np.concatenate(a), np.concatenate(b)) if a else (left[:0], left[:0])
 
 
 def similar_sets(sets: list[np.ndarray], t: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of positions whose sets have Jaccard similarity ``t`` or more, by exact counts of common elements."""
+    """Pairs of positions whose sets have Jaccard similarity ``t`` or more, by exact counts of common elements.
+
+    Counts add up over slices of elements, so memory depends on the number of sets and not on their sizes.
+    """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
-    _, inverse, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = times[inverse] > 1
-    column = np.cumsum(times > 1) - 1
-    table = np.zeros((len(sets), int((times > 1).sum())), np.float32)
-    table[owner[shared], column[inverse[shared]]] = 1
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    owner, column = owner[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    width = max(1, TABLE_CELLS // len(sets))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, [first, first + width]))
+        table = np.zeros((len(sets), width), np.float32)
+        table[owner[part], column[part] - first] = 1
+        common += table @ table.T
     a, b = [], []
     for i in range(0, len(sets), 256):
-        common = table[i:i + 256] @ table[i:].T
-        x, y = np.nonzero(common >= required(sizes[i:i + 256, None], sizes[None, i:], t) - 0.25)
+        x, y = np.nonzero(common[i:i + 256, i:] >= required(sizes[i:i + 256, None], sizes[None, i:], t) - 0.25)
         a.append(x[y > x] + i)
         b.append(y[y > x] + i)
     return np.concatenate(a), np.concatenate(b)
@@ -224,10 +270,13 @@ def near_copies(docs: DataFrame, shingle: int = 4, similarity: float = 0.85, id_
     A-Z folded. A text with fewer words than a shingle has one, its whole
     sequence; null texts and texts without words have none and link with
     nothing. Equal sets are one member, however
-    many rows hold them. Rows with equal ids stay separate rows.
+    many rows hold them. Rows with equal ids stay separate rows. Rows without an
+    id link like others; a group without any id has none as its component_id.
     """
     t, light = similarity, light_size(similarity)
-    plain = docs.select(docs[id_column].alias("id"), docs[text].alias("text"))
+    # Rows without an id are told apart by a checksum of their text.
+    name = F.coalesce(docs[id_column].cast("string"), F.concat(F.lit("text "), F.xxhash64(docs[text])))
+    plain = docs.select(docs[id_column].alias("id"), name.alias("name"), docs[text].alias("text"))
     frequent = frequent_shingles(plain, shingle)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,31 +290,32 @@ def near_copies(docs: DataFrame, shingle: int = 4, similarity: float = 0.85, id_
                 for i in new:
                     keys[i], sketches[i] = join_keys(sets[i], t, light, frequent).view(np.int64), parity_sketch(sets[i])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(digests, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())], ["id", "digest", "n", "keys", "sketch"])
+                    [part.column("id"), part.column("name"), pa.array(digests, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())], ["id", "name", "digest", "n", "keys", "sketch"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    rows = stored(plain.mapInArrow(describe, f"id {kind}, digest long, n long, keys array<long>, sketch binary"), "shingle-sets")
+    rows = stored(plain.mapInArrow(describe, f"id {kind}, name string, digest long, n long, keys array<long>, sketch binary"), "shingle-sets")
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Lists that hold more than one set."""
+        """Lists that hold more than one set, named by their members."""
         for table, edges in _runs(batches, 1):
-            digest, n = table["digest"].to_numpy(), np.diff(edges)
-            several = digest[edges[:-1]] != digest[edges[1:] - 1]
-            kept = table.filter(pa.array(np.repeat(several, n)))
-            members = pa.array(np.repeat(n[several], n[several]))
-            yield pa.RecordBatch.from_arrays([kept["key"].combine_chunks(), kept["digest"].combine_chunks(), members], ["key", "digest", "members"])
+            key, digest = table["key"].to_numpy(), table["digest"].to_numpy()
+            new = np.append(True, (key[1:] != key[:-1]) | (digest[1:] != digest[:-1]))
+            first = np.searchsorted(np.flatnonzero(new), edges)
+            digest, n = digest[new], np.diff(first)
+            named = mix(np.add.reduceat(mix(digest.view(np.uint64)), first[:-1])).view(np.int64)
+            kept = np.repeat(n > 1, n)
+            yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (np.repeat(named, n), digest, np.repeat(n, n))], ["key", "digest", "members"])
 
     # A task describes a set once; other tasks may have described it too.
     shared = rows.where(F.col("keys").isNotNull()).select(F.explode("keys").alias("key"), "digest") \
-        .repartition("key").sortWithinPartitions("key", "digest").mapInArrow(meet, "key long, digest long, members long")
+        .repartition("key").sortWithinPartitions("key", "digest").mapInArrow(meet, "key long, digest long, members long").distinct()
     sketches = rows.where(F.col("sketch").isNotNull()).select(F.col("digest").alias("_digest"), "n", "sketch").dropDuplicates(["_digest"])
     posted = _blocked(shared.join(sketches, F.col("digest") == F.col("_digest")), "members", "digest")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in _runs(batches, 3):
-            names, bits = table["digest"].to_numpy(), b"".join(table["sketch"].to_pylist())
-            group = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-            a, b = similar_sketches(group, table["n"].to_numpy(), np.frombuffer(bits, np.uint64).reshape(-1, SKETCH_WORDS), t)
+            names, group = table["digest"].to_numpy(), np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+            a, b = similar_sketches(group, table["n"].to_numpy(), table["sketch"].to_pylist(), t)
             apart = names[a] != names[b]
             yield pa.RecordBatch.from_arrays([pa.array(names[a][apart]), pa.array(names[b][apart])], ["a", "b"])
 
@@ -276,9 +326,9 @@ def near_copies(docs: DataFrame, shingle: int = 4, similarity: float = 0.85, id_
     # Exact comparison: one text per distinct set, within its cluster.
     counts = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("members")).withColumnRenamed("component", "_component")
     wanted = clusters.join(counts, F.col("component") == F.col("_component")).drop("_component")
-    holders = rows.where(F.col("digest").isNotNull() & F.col("sketch").isNotNull()).groupBy("digest").agg(F.min("id").alias("holder"))
+    holders = rows.where(F.col("digest").isNotNull() & F.col("sketch").isNotNull()).groupBy("digest").agg(F.min("name").alias("holder"))
     wanted = stored(wanted.join(holders, F.col("node") == F.col("digest")).select("node", "component", "members", "holder"), "shingle-holders")
-    texts = _blocked(plain.join(wanted, F.col("id") == F.col("holder")), "members", "node")
+    texts = _blocked(plain.join(wanted, F.col("name") == F.col("holder")), "members", "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in _runs(batches, 3):
@@ -298,6 +348,7 @@ def near_copies(docs: DataFrame, shingle: int = 4, similarity: float = 0.85, id_
 
     grouped = rows.select("id", "digest", "n").join(linked, F.col("digest") == F.col("node"), "left") \
         .withColumn("group", F.coalesce("component", "digest"))
-    firsts = grouped.where(F.col("digest").isNotNull()).groupBy("group").agg(F.min("id").alias("first")).withColumnRenamed("group", "_group")
+    # Stored first, so that Spark can split the rows of a large group in the join.
+    firsts = stored(grouped.where(F.col("digest").isNotNull()).groupBy(F.col("group").alias("_group")).agg(F.min("id").alias("first")), "group-firsts")
     return grouped.join(firsts, F.col("group") == F.col("_group"), "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("first", "id").alias("component_id"), "digest")
