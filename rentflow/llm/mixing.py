@@ -73,7 +73,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-                id_column: str = "doc_id", text: str = "text", source: str = "source", block_words: int = 16,
+                id_column: str = "doc_id", text: str = "text", source: str = "source", block_words: int = 2,
                 shard_words: int = 1_000_000, seed: int = 0) -> DataFrame:
     """How many words of each document a mix of all sources takes.
 
