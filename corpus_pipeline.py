@@ -49,10 +49,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights."""
-    mixed = mix_sources(docs).where(F.col("taken") > 0)
+    """Repeat or leave out documents so that sources reach their target weights.
+
+    Documents stay whole, so each is taken as often as comes nearest to its share.
+    Where that would leave nothing of a source, its most wanted document stays.
+    """
     times = F.round(F.col("taken") / F.col("size")).cast("int")
-    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
+    mixed = stored(mix_sources(docs).where(F.col("taken") > 0).select("row", "source", "taken", times.alias("times")), "mixed")
+    lost = stored(mixed.groupBy(F.col("source").alias("of")).agg(F.max("times").alias("most"), F.max("taken").alias("wanted"))
+                  .where(F.col("most") == 0), "lost-sources")
+    kept = mixed.join(lost, F.col("source").eqNullSafe(F.col("of")) & (F.col("taken") == F.col("wanted")), "left") \
+        .withColumn("times", F.when(F.col("most").isNotNull(), 1).otherwise(F.col("times")))
+    return kept.select("row", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("row.*")
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
