@@ -195,8 +195,9 @@ def similar_sets(sets: list[np.ndarray], t: float) -> tuple[np.ndarray, np.ndarr
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(1, TABLE_CELLS // len(sets))
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = max(1, min(columns, TABLE_CELLS // len(sets)))
+    for first in range(0, columns, width):
         part = slice(*np.searchsorted(column, [first, first + width]))
         table = np.zeros((len(sets), width), np.float32)
         table[owner[part], column[part] - first] = 1
