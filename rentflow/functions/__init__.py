@@ -8,18 +8,16 @@ from rentflow.functions.parsing import (
     trim_spaces,
 )
 from rentflow.functions.measures import (
-    cents,
     duration_hours,
     duration_seconds,
     exact_sum,
     half_up_mean,
     month_start,
-    rounded_sum,
     round2,
 )
 
 __all__ = [
     "parse_amount", "parse_date", "parse_flag", "parse_timestamp", "trim_spaces",
-    "cents", "duration_hours", "duration_seconds", "exact_sum", "half_up_mean",
-    "month_start", "rounded_sum", "round2",
+    "duration_hours", "duration_seconds", "exact_sum", "half_up_mean",
+    "month_start", "round2",
 ]

@@ -3,7 +3,9 @@
 Money and hours are summed as decimals, never as doubles: a double sum depends
 on the order rows meet, so a rounded total could change with partitioning.
 Each double is widened to ``MONEY`` (its shortest decimal form, which is exact
-for cent values), summed exactly, then rounded half-up.
+for cent values), summed exactly, then rounded half-up. Feeds may hold absurd
+amounts such as 1e20, which add up exactly too; a total with an amount of
+``LARGEST`` or more is null, so that one bad row can't stop a run.
 """
 
 from __future__ import annotations
@@ -11,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type used for exact sums: 18 integer digits, 6 fraction digits.
-MONEY = "decimal(24,6)"
+# Decimal type used for exact sums: 32 integer digits, 6 fraction digits.
+MONEY = "decimal(38,6)"
+# Amounts of this size have no exact total.
+LARGEST = 1e28
 # Units per cent in a MONEY value expressed as an integer of its last digit.
 _UNITS_PER_CENT = 10_000
 
@@ -22,8 +26,8 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Aggregate: exact decimal sum of a double column."""
-    return F.sum(_col(c).cast(MONEY))
+    """Aggregate: exact decimal sum of a double column; null when it holds ``LARGEST`` or more."""
+    return F.when(F.max(F.abs(_col(c))) < LARGEST, F.try_sum(_col(c).try_cast(MONEY)))
 
 
 def round2(c: Column | str) -> Column:
@@ -31,33 +35,25 @@ def round2(c: Column | str) -> Column:
     return F.round(_col(c), 2).cast("double")
 
 
-def rounded_sum(c: Column | str) -> Column:
-    """Aggregate: exact sum of a double column, rounded half-up to 2 places."""
-    return round2(exact_sum(c))
-
-
 def half_up_mean(sum_col: str, count_col: str) -> Column:
     """Mean of an exact MONEY sum over a count, rounded half-up to 2 places, exactly.
 
     Integer arithmetic avoids the double rounding a decimal division at finite
     scale can cause: cents = sign(U) * ((2|U| + k n) div (2 k n)), where U is the
     sum in units of 1e-6 and k the units per cent. Null when the count is 0.
+    From 1e24 on a double can't show cents, so there the mean is a plain quotient.
     """
     units = f"CAST(`{sum_col}` * 1000000 AS DECIMAL(38,0))"
-    k = _UNITS_PER_CENT
+    above, below = f"(2 * abs({units}) + {_UNITS_PER_CENT} * `{count_col}`)", f"(2 * {_UNITS_PER_CENT} * `{count_col}`)"
+    # Without its remainder the quotient is whole, so no division rounds.
     expr = (
-        f"CASE WHEN `{count_col}` = 0 OR `{sum_col}` IS NULL THEN NULL ELSE "
-        f"CAST(sign({units}) * ((2 * abs({units}) + {k} * `{count_col}`) "
-        f"div (2 * {k} * `{count_col}`)) AS DOUBLE) / 100 END"
+        f"CASE WHEN `{count_col}` = 0 OR `{sum_col}` IS NULL THEN NULL "
+        f"WHEN abs(`{sum_col}`) >= 1e24BD THEN CAST(`{sum_col}` AS DOUBLE) / `{count_col}` ELSE "
+        f"CAST(sign({units}) * CAST(({above} - {above} % {below}) / {below} AS DECIMAL(38,0)) AS DOUBLE) / 100 END"
     )
     return F.expr(expr)
 
 
-def cents(c: Column | str) -> Column:
-    """Double amount -> exact integer cents (half-up), as bigint."""
-    return F.round(_col(c).cast(MONEY) * 100, 0).cast("bigint")
-
-
 def duration_seconds(start: Column | str, end: Column | str) -> Column:
     """Whole seconds of wall-clock time from start to end, so clock changes of the session's time zone don't count."""
     return F.timestamp_diff("SECOND", _col(start).cast("timestamp_ntz"), _col(end).cast("timestamp_ntz"))

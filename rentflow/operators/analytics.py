@@ -253,12 +253,14 @@ def duration_price_model(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Least-squares line of amount on rental hours per vehicle type.
 
     Built from the moments n, sum x, sum y, sum xx, sum yy, sum xy kept as
-    exact decimals, so the fit does not depend on row order.
+    exact decimals, so the fit does not depend on row order. A type with an
+    amount of 1e12 or more has no fit, as its squares would not stay exact.
     """
     joined = with_vehicle(rentals.select("vehicle_id", "total_amount", "rental_duration_hours"), vehicles)
     x = F.col("rental_duration_hours").cast("decimal(24,6)")
-    y = F.col("total_amount").cast("decimal(24,6)")
+    y = F.when(F.col("total_amount") < 1e12, F.col("total_amount")).cast("decimal(24,6)")
     agg = joined.groupBy("vehicle_type").agg(
+        F.max("total_amount").alias("_most"),
         F.count(F.lit(1)).alias("n"),
         F.sum(x).alias("_sx"), F.sum(y).alias("_sy"),
         F.sum(x * x).alias("_sxx"), F.sum(y * y).alias("_syy"), F.sum(x * y).alias("_sxy"),
@@ -267,10 +269,11 @@ def duration_price_model(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     sxx = (n * F.col("_sxx") - F.col("_sx") * F.col("_sx")).cast("double")
     syy = (n * F.col("_syy") - F.col("_sy") * F.col("_sy")).cast("double")
     sxy = (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")).cast("double")
-    slope = F.when(sxx > 0, sxy / sxx)
-    intercept = F.when(sxx > 0, (F.col("_sy").cast("double") - slope * F.col("_sx").cast("double")) / F.col("n"))
+    fits = (sxx > 0) & (F.col("_most") < 1e12)
+    slope = F.when(fits, sxy / sxx)
+    intercept = F.when(fits, (F.col("_sy").cast("double") - slope * F.col("_sx").cast("double")) / F.col("n"))
     # Squared correlation; a constant amount over varying hours fits exactly (1.0).
-    r2 = F.when((sxx > 0) & (syy > 0), (sxy * sxy) / (sxx * syy)).when(sxx > 0, F.lit(1.0))
+    r2 = F.when(fits & (syy > 0), (sxy * sxy) / (sxx * syy)).when(fits, F.lit(1.0))
     return agg.select("vehicle_type", "n", intercept.alias("intercept"), slope.alias("slope"), r2.alias("r2"))
 
 
