@@ -4,95 +4,120 @@ Every measure is a built-in aggregate, so Spark runs a partial aggregation
 before the shuffle: a hot location or customer is combined map-side and
 never gathers its raw rows in one task. Money and hours are summed exactly
 as decimals and rounded half-up after aggregation.
+
+Each table is a report over totals. Totals of parts of the rentals add up to
+those of all (``merged_totals``), so a table can be kept current from totals
+that were stored earlier.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentflow.functions.measures import exact_sum, half_up_mean, round2
 from rentflow.operators.joins import with_pickup_location, with_user, with_vehicle
 
 
-def location_metrics(rentals: DataFrame, locations: DataFrame) -> DataFrame:
-    """Revenue, counts, amount statistics and distinct vehicles per pickup location."""
-    keys = ["location_id", "location_name", "city", "state"]
-    joined = with_pickup_location(rentals.select("pickup_location", "vehicle_id", "total_amount"), locations)
-    agg = joined.groupBy(*keys).agg(
-        exact_sum("total_amount").alias("_sum"),
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.max("total_amount").alias("_max"),
-        F.min("total_amount").alias("_min"),
-        F.count_distinct("vehicle_id").alias("unique_vehicles"),
+LOCATION_KEYS = ("location_id", "location_name", "city", "state")
+VEHICLE_KEYS = ("vehicle_type", "brand")
+DAILY_KEYS = ("rental_date",)
+USER_KEYS = ("user_id", "first_name", "last_name", "email")
+
+
+def totals(rentals: DataFrame, keys: tuple[str, ...], *more: Column) -> DataFrame:
+    """Rentals, exact amount and hours, largest and smallest amount for each key; unused ones cost nothing."""
+    return rentals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        exact_sum("total_amount").alias("amount"),
+        F.max("total_amount").alias("most"),
+        F.min("total_amount").alias("least"),
+        exact_sum("rental_duration_hours").alias("hours"),
+        *more,
     )
-    return agg.select(
-        *keys,
-        round2("_sum").alias("total_revenue"),
-        "total_transactions",
-        half_up_mean("_sum", "total_transactions").alias("average_transaction"),
-        F.round("_max", 2).alias("max_transaction"),
-        F.round("_min", 2).alias("min_transaction"),
+
+
+def merged_totals(parts: DataFrame, keys: tuple[str, ...], *more: Column) -> DataFrame:
+    """Totals of all rentals from ``totals`` of parts of them; a part without an exact sum leaves none."""
+    def added(c: str) -> Column:
+        return F.when(F.count(c) == F.count(F.lit(1)), F.try_sum(c)).alias(c)
+
+    return parts.groupBy(*keys).agg(F.sum("n").alias("n"), added("amount"), F.max("most").alias("most"),
+                                    F.min("least").alias("least"), added("hours"), *more)
+
+
+def location_report(found: DataFrame) -> DataFrame:
+    """The location table from totals by LOCATION_KEYS that also count ``unique_vehicles``."""
+    return found.select(
+        *LOCATION_KEYS,
+        round2("amount").alias("total_revenue"),
+        F.col("n").alias("total_transactions"),
+        half_up_mean("amount", "n").alias("average_transaction"),
+        F.round("most", 2).alias("max_transaction"),
+        F.round("least", 2).alias("min_transaction"),
         "unique_vehicles",
     )
 
 
-def vehicle_metrics(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Revenue, rental count and mean rounded rental hours per vehicle type and brand."""
-    joined = with_vehicle(rentals.select("vehicle_id", "total_amount", "rental_duration_hours"), vehicles)
-    agg = joined.groupBy("vehicle_type", "brand").agg(
-        exact_sum("total_amount").alias("_sum"),
-        F.count(F.lit(1)).alias("total_rentals"),
-        exact_sum("rental_duration_hours").alias("_hours"),
+def vehicle_report(found: DataFrame) -> DataFrame:
+    """The vehicle table from totals by VEHICLE_KEYS."""
+    return found.select(
+        *VEHICLE_KEYS,
+        round2("amount").alias("total_revenue"),
+        F.col("n").alias("total_rentals"),
+        half_up_mean("hours", "n").alias("avg_rental_duration"),
     )
-    return agg.select(
-        "vehicle_type", "brand",
-        round2("_sum").alias("total_revenue"),
-        "total_rentals",
-        half_up_mean("_hours", "total_rentals").alias("avg_rental_duration"),
+
+
+def daily_report(found: DataFrame) -> DataFrame:
+    """The daily table from totals by DAILY_KEYS."""
+    return found.select(
+        *DAILY_KEYS, F.col("n").alias("total_transactions"),
+        round2("amount").alias("total_revenue"),
+        half_up_mean("amount", "n").alias("average_transaction"),
+        F.round("most", 2).alias("max_transaction"),
+        F.round("least", 2).alias("min_transaction"),
     )
 
 
+def user_report(found: DataFrame) -> DataFrame:
+    """The user table from totals by USER_KEYS."""
+    return found.select(
+        *USER_KEYS, F.col("n").alias("total_transactions"),
+        round2("amount").alias("total_spending"),
+        F.round("most", 2).alias("max_spending"),
+        F.round("least", 2).alias("min_spending"),
+        round2("hours").alias("total_rental_hours"),
+    )
+
+
+def location_metrics(rentals: DataFrame, locations: DataFrame) -> DataFrame:
+    """Revenue, counts, amount statistics and distinct vehicles per pickup location."""
+    joined = with_pickup_location(rentals.select("pickup_location", "vehicle_id", "total_amount", "rental_duration_hours"), locations)
+    return location_report(totals(joined, LOCATION_KEYS, F.count_distinct("vehicle_id").alias("unique_vehicles")))
+
+
+def vehicle_metrics(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Revenue, rental count and mean rounded rental hours per vehicle type and brand."""
+    return vehicle_report(totals(with_vehicle(rentals.select("vehicle_id", "total_amount", "rental_duration_hours"), vehicles), VEHICLE_KEYS))
+
+
 def daily_metrics(rentals: DataFrame) -> DataFrame:
     """Transaction count, revenue and amount statistics per rental start date."""
-    agg = rentals.groupBy("rental_date").agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        exact_sum("total_amount").alias("_sum"),
-        F.max("total_amount").alias("_max"),
-        F.min("total_amount").alias("_min"),
-    )
-    return agg.select(
-        "rental_date", "total_transactions",
-        round2("_sum").alias("total_revenue"),
-        half_up_mean("_sum", "total_transactions").alias("average_transaction"),
-        F.round("_max", 2).alias("max_transaction"),
-        F.round("_min", 2).alias("min_transaction"),
-    )
+    return daily_report(totals(rentals, DAILY_KEYS))
 
 
 def overall_metrics(rentals: DataFrame) -> DataFrame:
     """One row: largest and smallest amount over all clean rentals, tagged 'overall'."""
-    return rentals.agg(
-        F.round(F.max("total_amount"), 2).alias("overall_max_transaction"),
-        F.round(F.min("total_amount"), 2).alias("overall_min_transaction"),
-    ).withColumn("metric_type", F.lit("overall"))
+    return overall_report(rentals.agg(F.max("total_amount").alias("most"), F.min("total_amount").alias("least")))
+
+
+def overall_report(found: DataFrame) -> DataFrame:
+    """The overall table from one row with the largest and smallest amount."""
+    return found.select(F.round("most", 2).alias("overall_max_transaction"), F.round("least", 2).alias("overall_min_transaction"),
+                        F.lit("overall").alias("metric_type"))
 
 
 def user_metrics(rentals: DataFrame, users: DataFrame) -> DataFrame:
     """Transactions, spending and rounded rental hours per (user_id, names, email)."""
-    keys = ["user_id", "first_name", "last_name", "email"]
-    joined = with_user(rentals.select("user_id", "total_amount", "rental_duration_hours"), users)
-    agg = joined.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        exact_sum("total_amount").alias("_sum"),
-        F.max("total_amount").alias("_max"),
-        F.min("total_amount").alias("_min"),
-        exact_sum("rental_duration_hours").alias("_hours"),
-    )
-    return agg.select(
-        *keys, "total_transactions",
-        round2("_sum").alias("total_spending"),
-        F.round("_max", 2).alias("max_spending"),
-        F.round("_min", 2).alias("min_spending"),
-        round2("_hours").alias("total_rental_hours"),
-    )
+    return user_report(totals(with_user(rentals.select("user_id", "total_amount", "rental_duration_hours"), users), USER_KEYS))

@@ -10,7 +10,7 @@ The raw rentals are parsed once per job: the fleet job computes its KPIs
 from the rentals table it just wrote, and the customer job stages its clean
 rentals as a reliable checkpoint in the shared checkpoint folder.
 
-``nightly_refresh`` audits the landed headers (CSV feeds), runs both jobs,
+``nightly_refresh`` audits the feeds' columns, runs both jobs,
 registers the nine outputs, saves the nightly daily-metrics query beside the
 run and archives the outputs under the run id. Every stage overwrites what
 it produces, so running it again after a stop at any stage (``resume``)
@@ -19,9 +19,11 @@ ends with the same tables, query result and archive as one clean run.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentflow.contracts import FEEDS
 from rentflow.operators import cleaning, metrics, publish
 from rentflow.operators.headers import audit_headers, landed_headers
 from rentflow.session import checkpoint_dir
@@ -83,21 +85,33 @@ def refresh_customers(spark: SparkSession, source: FeedSource, output: str) -> D
     return _counts(spark, counts)
 
 
-def check_feed_headers(spark: SparkSession, source: FeedSource) -> None:
-    """Raise ``HeaderAuditError`` when any landed CSV file breaks its feed's contract.
+def feed_findings(spark: SparkSession, source: FeedSource) -> list[tuple[str, str | None, str | None, str]]:
+    """Every way in which the feeds break their contracts: (table_name, file_name, column_name, problem).
 
-    Parquet feeds carry named columns, which binding by name checks on read.
+    CSV feeds are judged by the header of each file, others by their columns.
     """
-    if source.fmt != "csv":
-        for feed in ("users", "vehicles", "locations", "rental_transactions"):
-            source.read(spark, feed)
-        return
-    folders = {feed: source.path(feed) for feed in ("users", "vehicles", "locations", "rental_transactions")}
-    findings = audit_headers(landed_headers(spark, folders)).collect()
-    if findings:
-        raise HeaderAuditError("; ".join(
-            f"{r['table_name']} {r['file_name']}: {r['problem']} {r['column_name'] or ''}".strip()
-            for r in findings))
+    if source.fmt == "csv":
+        return [tuple(r) for r in audit_headers(landed_headers(spark, {f: source.path(f) for f in FEEDS})).collect()]
+    found: list[tuple[str, str | None, str | None, str]] = []
+    for feed, contract in FEEDS.items():
+        path = source.path(feed)
+        try:
+            names = spark.read.format(source.fmt).load(path).columns
+        except AnalysisException as e:
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            found.append((feed, None, None, "absent_table"))
+            continue
+        found += [(feed, path, c, "missing") for c in contract.columns if c not in names]
+        found += [(feed, path, c, "unexpected") for c in names if c not in contract.columns]
+    return found
+
+
+def check_feed_headers(spark: SparkSession, source: FeedSource) -> None:
+    """Raise ``HeaderAuditError`` with every finding when a feed breaks its contract."""
+    if findings := feed_findings(spark, source):
+        raise HeaderAuditError("; ".join(" ".join(filter(None, (table, file, f"{problem}:", column)))
+                                         for table, file, column, problem in findings))
 
 
 def nightly_refresh(spark: SparkSession, source: FeedSource, output: str, archive: str,

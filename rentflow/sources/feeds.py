@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.contracts import FEEDS, FeedContract
+from rentflow.functions.parsing import header_names
 
 # CSV dialect of the upstream exports: RFC 4180 quoting, values kept as written.
 CSV_OPTIONS = {
@@ -64,12 +65,20 @@ def _bind(df: DataFrame, contract: FeedContract, extra: tuple[str, ...] = ()) ->
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in contract.columns], *extra)
 
 
+def _named_columns(spark: SparkSession, files: list[str], names: list[str]) -> DataFrame:
+    """CSV files of one header, read by place, with the first column of each name."""
+    schema = ", ".join(f"_{i} string" for i in range(len(names)))
+    read = spark.read.options(**CSV_OPTIONS).schema(schema).csv(list(files))
+    return read.select(*[F.col(f"_{names.index(n)}").alias(n) for n in dict.fromkeys(names)])
+
+
 def read_csv_by_header(spark: SparkSession, path: str | list[str], contract: FeedContract) -> DataFrame:
     """Read CSV files whose headers may order the contract columns differently.
 
     Spark's CSV reader takes one header for a whole scan, so files are grouped
     by their header line (the first line of each file) and each group is read
-    with its own header, bound by name, then the groups are unioned.
+    with its own header, bound by name, then the groups are unioned. Of a name
+    that a header repeats, the first column counts.
     The header lookup touches only the first split of every file.
     """
     paths = [path] if isinstance(path, str) else list(path)
@@ -84,12 +93,10 @@ def read_csv_by_header(spark: SparkSession, path: str | list[str], contract: Fee
     )
     headers = lines.groupBy("file_path").agg(F.min_by("value", "position").alias("header"))
     groups = (
-        headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()
+        headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+        .withColumn("names", header_names(F.col("header"))).orderBy("header").collect()
     )
-    parts = [
-        _bind(spark.read.options(**CSV_OPTIONS).csv(list(g["files"])), contract)
-        for g in sorted(groups, key=lambda g: g["header"] or "")
-    ]
+    parts = [_bind(_named_columns(spark, g["files"], g["names"]), contract) for g in groups]
     if not parts:
         raise FeedColumnsError(f"{contract.name}: no files under {paths}")
     out = parts[0]
@@ -131,9 +138,3 @@ class FeedSource:
 
     def read(self, spark: SparkSession, feed: str, positioned: bool = False) -> DataFrame:
         return read_feed(spark, self.path(feed), FEEDS[feed], self.fmt, positioned)
-
-    def read_raw(self, spark: SparkSession, feed: str) -> DataFrame:
-        """The feed as stored, without binding (for audits of its columns)."""
-        if self.fmt == "csv":
-            return spark.read.options(**CSV_OPTIONS).csv(self.path(feed))
-        return spark.read.format(self.fmt).load(self.path(feed))
