@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentflow.operators import (
     analytics, approx, cleaning, graph, headers, history, intervals, joins, metrics, publish, quality,
 )
-from rentflow.plans import jobs
+from rentflow.plans import archive, jobs
 from rentflow.session import run_folder
 from rentflow.sources import sinks
 from rentflow.sources.feeds import POSITION, FeedSource
@@ -285,6 +285,10 @@ def archive_outputs(spark: SparkSession, root: str) -> DataFrame:
     return publish.archive_decisions(spark.read.parquet(f"{root.rstrip('/')}/archive_requests.parquet"))
 
 
+def archive_outputs_copy(spark: SparkSession, root: str) -> DataFrame:
+    return archive.publish_and_archive(spark, FeedSource(root), spark.read.parquet(f"{root.rstrip('/')}/archive_requests.parquet"))
+
+
 def refresh_fleet(spark: SparkSession, root: str) -> DataFrame:
     return jobs.refresh_fleet(spark, FeedSource(root), run_folder(spark, "fleet"))
 
