@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentflow.llm.components import components
-from rentflow.llm.tables import stored
+from rentflow.llm.tables import likely_in, stored
 from rentflow.llm.textbatch import mix, shingle_sets, slices, words
 
 #: Bits of the shortest sketch, and bits per shingle that tell unrelated sets apart.
@@ -329,7 +329,7 @@ def near_copies(docs: DataFrame, shingle: int = 4, similarity: float = 0.85, id_
     wanted = clusters.join(counts, F.col("component") == F.col("_component")).drop("_component")
     holders = rows.where(F.col("digest").isNotNull() & F.col("sketch").isNotNull()).groupBy("digest").agg(F.min("name").alias("holder"))
     wanted = stored(wanted.join(holders, F.col("node") == F.col("digest")).select("node", "component", "members", "holder"), "shingle-holders")
-    texts = _blocked(plain.join(wanted, F.col("name") == F.col("holder")), "members", "node")
+    texts = _blocked(likely_in(plain, "name", wanted, "holder").join(wanted, F.col("name") == F.col("holder")), "members", "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in _runs(batches, 3):
