@@ -42,12 +42,19 @@ SKETCH_BITS, BITS_PER_SHINGLE = 512, 0.75
 BLOCK = 2048
 #: Comparing two members of an inverted list costs about as much as this many subset rows.
 LIST_COST = 8
+#: Bytes of text whose shingles are made at a time.
+PART_BYTES = 1 << 19
 #: Cells of the table from which common shingles are counted, a slice at a time.
-TABLE_CELLS = 1 << 23
+TABLE_CELLS = 1 << 22
 #: Most shingles whose frequency orders the inverted lists: a fixed bound on what is broadcast.
 FREQUENT = 1 << 17
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in runs of few texts, as workers keep the memory that the largest one took."""
+    return slices(batch, limit=PART_BYTES)
+
+
 def required(a, b, t: float):
     """Fewest common shingles of sets of ``a`` and ``b`` shingles with Jaccard similarity ``t`` or more."""
     return np.ceil(t / (1 + t) * (a + b) - 1e-9)
@@ -250,9 +257,13 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = [s for part in slices(batch) for s in {set_digest(x): x for x in shingle_sets(words(part.column(0)), size)}.values()]
-            named, times = np.unique(np.concatenate(seen), return_counts=True) if seen else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-            keep = times > 2
+            seen = [s for part in _parts(batch) for s in {set_digest(x): x for x in shingle_sets(words(part.column(0)), size)}.values()]
+            met = np.concatenate([*seen, np.zeros(0, np.uint64)])
+            seen.clear()
+            met.sort()
+            heads = np.flatnonzero(np.append(True, met[1:] != met[:-1])[:len(met)])
+            times = np.diff(heads, append=len(met))
+            named, keep = met[heads], times > 2
             yield pa.RecordBatch.from_arrays([pa.array(named[keep].view(np.int64)), pa.array(times[keep])], ["hash", "n"])
 
     found = docs.select("text").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")) \
@@ -283,7 +294,7 @@ def near_copies(docs: DataFrame, shingle: int = 4, similarity: float = 0.85, id_
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for batch in batches:
-            for part in slices(batch):
+            for part in _parts(batch):
                 sets = shingle_sets(words(part.column("text")), shingle)
                 digests = [set_digest(s) if len(s) else None for s in sets]
                 new = [i for i, d in enumerate(digests) if d is not None and d not in met and not met.add(d)]
@@ -336,7 +347,7 @@ def near_copies(docs: DataFrame, shingle: int = 4, similarity: float = 0.85, id_
             for first, end in zip(edges[:-1], edges[1:]):
                 group = table.slice(first, end - first)
                 names = group["node"].to_numpy()
-                sets = [s for part in group.to_batches() for cut in slices(part) for s in shingle_sets(words(cut.column("text")), shingle)]
+                sets = [s for part in group.to_batches() for cut in _parts(part) for s in shingle_sets(words(cut.column("text")), shingle)]
                 # Rows that share a holder's id but hold another text drop out here.
                 own = [i for i, s in enumerate(sets) if len(s) and set_digest(s) == names[i]]
                 if len(own) > 1:
