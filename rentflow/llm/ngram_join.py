@@ -44,6 +44,8 @@ BLOCK = 2048
 LIST_COST = 8
 #: Bytes of text whose shingles are made at a time.
 PART_BYTES = 1 << 19
+#: Shingles among which a task counts repeated ones.
+COUNTED_SHINGLES = 1 << 22
 #: Cells of the table from which common shingles are counted, a slice at a time.
 TABLE_CELLS = 1 << 22
 #: Most shingles whose frequency orders the inverted lists: a fixed bound on what is broadcast.
@@ -255,16 +257,26 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     Tasks report the shingles they meet repeatedly in different texts. The
     result only orders the inverted lists, so no link depends on it.
     """
+    def counted(seen: list[np.ndarray]) -> pa.RecordBatch:
+        met = np.concatenate([*seen, np.zeros(0, np.uint64)])
+        seen.clear()
+        met.sort()
+        heads = np.flatnonzero(np.append(True, met[1:] != met[:-1])[:len(met)])
+        times = np.diff(heads, append=len(met))
+        keep = times > 2
+        return pa.RecordBatch.from_arrays([pa.array(met[heads[keep]].view(np.int64)), pa.array(times[keep])], ["hash", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, held = [], 0
         for batch in batches:
-            seen = [s for part in _parts(batch) for s in {set_digest(x): x for x in shingle_sets(words(part.column(0)), size)}.values()]
-            met = np.concatenate([*seen, np.zeros(0, np.uint64)])
-            seen.clear()
-            met.sort()
-            heads = np.flatnonzero(np.append(True, met[1:] != met[:-1])[:len(met)])
-            times = np.diff(heads, append=len(met))
-            named, keep = met[heads], times > 2
-            yield pa.RecordBatch.from_arrays([pa.array(named[keep].view(np.int64)), pa.array(times[keep])], ["hash", "n"])
+            for part in _parts(batch):
+                new = {set_digest(x): x for x in shingle_sets(words(part.column(0)), size)}.values()
+                seen += new
+                held += sum(map(len, new))
+                if held > COUNTED_SHINGLES:
+                    yield counted(seen)
+                    held = 0
+        yield counted(seen)
 
     found = docs.select("text").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")) \
         .orderBy(F.desc("n"), "hash").limit(FREQUENT).toArrow()

@@ -15,6 +15,7 @@ from rentflow.llm import (
     byte_pairs, decontamination, language, lines, mixing, neighbours, ngram_join, quality,
     ranked_search, token_counts, token_files, toxicity, vector_codes,
 )
+from rentflow.llm.tables import in_small_batches
 from rentflow.session import run_folder
 
 
@@ -81,6 +82,7 @@ def documents_without_spread_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Documents linked by sharing 85% of their four-word shingles, with the smallest id each can reach."""
+    in_small_batches(spark)
     return ngram_join.near_copies(_table(spark, root, "documents"), shingle=4, similarity=0.85) \
         .select("doc_id", "n_shingles", "component_id")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.session import run_folder
@@ -20,6 +20,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Have the session send at most ``rows`` rows at a time to Python workers, which bounds the memory that long texts take there."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 #: Bits of the filter that ``likely_in`` sends to every task: 8 MB, however much is looked for.
 FILTER_BITS = 1 << 26
 _BUCKET_BITS = 1 << 15
