@@ -18,7 +18,7 @@ from rentflow.llm.decontamination import find_leaks
 from rentflow.llm.language import UNDETERMINED, identify_languages
 from rentflow.llm.mixing import mix_sources
 from rentflow.llm.ngram_join import near_copies
-from rentflow.llm.tables import stored
+from rentflow.llm.tables import in_small_batches, stored
 from rentflow.llm.token_files import read_tokens, write_tokens
 from rentflow.session import run_folder
 
@@ -33,18 +33,21 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without letters and those in no single known language."""
+    in_small_batches(spark)
     found = identify_languages(docs, docs)
     return _without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE)))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group linked by 80% of their five-word shingles."""
+    in_small_batches(spark)
     found = near_copies(docs, shingle=5, similarity=0.8)
     return _without(docs, found.where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item or a paraphrase of one."""
+    in_small_batches(spark)
     return _without(docs, find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet")))
 
 
@@ -65,6 +68,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def write_token_files(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Write the mix as token files, and return each document's place, length and checksum in them."""
+    in_small_batches(spark)
     path = run_folder(spark, "corpus-tokens")
     write_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), path, end_id=2)
     return read_tokens(spark, path)
