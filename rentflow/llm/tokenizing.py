@@ -41,7 +41,7 @@ def _byte_letters() -> dict[int, str]:
 class WordTable:
     """Open-addressing table from 64-bit word hashes to positions, looked up for whole arrays at once."""
 
-    def __init__(self, bits: int = 22):
+    def __init__(self, bits: int = 21):
         self.held = 0
         self.mask = np.uint64((1 << bits) - 1)
         self.keys = np.zeros(1 << bits, np.uint64)
@@ -60,9 +60,9 @@ class WordTable:
         return out
 
     def add(self, hashes: np.ndarray, values: np.ndarray) -> None:
-        """Insert distinct, absent hashes; the table doubles before it is more than half full."""
+        """Insert distinct, absent hashes; the table doubles before it is more than three quarters full."""
         self.held += len(hashes)
-        if self.held > len(self.keys) // 2:
+        if self.held > len(self.keys) * 3 // 4:
             kept = self.keys != 0
             hashes = np.concatenate([self.keys[kept], hashes])
             values = np.concatenate([self.values[kept], values])
