@@ -8,10 +8,11 @@ of a vehicle's rentals with each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from rentflow.functions.measures import duration_seconds, exact_sum, round2
+from rentflow.functions.measures import LARGEST, duration_seconds, exact_sum, round2
 from rentflow.operators.scans import keyed_scan
 
 DAY = 86400
@@ -159,3 +160,56 @@ def user_rental_sessions(rentals: DataFrame, gap_seconds: int = DAY) -> DataFram
         F.count(F.lit(1)).alias("rentals"),
         round2(exact_sum("total_amount")).alias("revenue"),
     ).drop("_session")
+
+
+# Parts of an amount keep nine decimals; two sums of this type add up without losing any.
+SHARE = "decimal(37,9)"
+
+
+def accrued_daily_revenue(rentals: DataFrame) -> DataFrame:
+    """Revenue earned per calendar day, each amount spread evenly over the seconds of its rental.
+
+    A rental gives at most three rows, however long it lasts: its first day, its
+    last day, and the day from which whole days count. Whole days
+    are running sums over the days, of which there is one row each, so only
+    that small table is scanned in order. Shares add up as decimals; a day on
+    which an amount of ``LARGEST`` or more is earned has no revenue (null).
+    """
+    lasts, amount = F.col("rental_duration_seconds"), F.col("total_amount")
+    day = F.to_date("rental_start_time")
+    into = F.hour("rental_start_time") * 3600 + F.minute("rental_start_time") * 60 + F.second("rental_start_time")
+    nights = F.floor((into + lasts - 1) / DAY).cast("int")
+    on_first = F.least(lasts, F.lit(DAY) - into).cast("bigint")
+    on_last = lasts - on_first - (nights - 1) * DAY
+    absurd = (F.abs(amount) >= LARGEST).cast("bigint")
+
+    def share(seconds: Column) -> Column:
+        return F.coalesce((amount * (seconds / lasts)).try_cast(SHARE), F.lit(0).cast(SHARE))
+
+    def part(on: Column, seconds: Column, whole_days: Column) -> Column:
+        """What a rental adds to one day, and to the rentals that take up every whole day from it on."""
+        here = (seconds > 0).cast("bigint")
+        return F.struct(on.alias("day"), here.alias("n"), seconds.cast("bigint").alias("seconds"), share(seconds).alias("earned"), (here * absurd).alias("absurd"),
+                        whole_days.cast("bigint").alias("whole_n"), share(whole_days * DAY).alias("whole_earned"), (whole_days * absurd).alias("whole_absurd"))
+
+    none = F.lit(0)
+    parts = F.filter(F.array(
+        part(day, on_first, none),
+        F.when(nights > 0, part(F.date_add(day, nights), on_last, F.when(nights > 1, F.lit(-1)).otherwise(none))),
+        F.when(nights > 1, part(F.date_add(day, 1), none, F.lit(1)))), lambda p: p.isNotNull())
+    names = ("n", "seconds", "earned", "absurd", "whole_n", "whole_earned", "whole_absurd")
+    changes = rentals.where(lasts > 0).select(F.explode(parts).alias("p")).groupBy("p.day").agg(*[F.try_sum(f"p.{c}").cast(SHARE if "earned" in c else "bigint").alias(c) for c in names])
+
+    in_order = Window.orderBy("day")
+    running = changes.select("day", F.lead("day").over(in_order).alias("next"), *names[:4], *[F.sum(c).over(in_order).cast(SHARE if "earned" in c else "bigint").alias(c) for c in names[4:]])
+    # Days on which no rental begins or ends are only covered by whole days.
+    until = F.when(F.col("whole_n") > 0, F.date_sub("next", 1)).otherwise(F.col("day"))
+    days = running.withColumn("on", F.explode(F.sequence("day", until)))
+
+    def total(name: str) -> Column:
+        return F.when(F.col("on") == F.col("day"), F.col(name)).otherwise(F.lit(0)) + F.col(f"whole_{name}")
+
+    return days.withColumn("whole_seconds", F.col("whole_n") * DAY).select(
+        F.col("on").alias("day"), total("n").alias("open_rentals"), total("seconds").alias("rented_seconds"),
+        F.when(total("absurd") == 0, total("earned")).cast("double").alias("accrued_revenue"),
+    ).where("open_rentals > 0")

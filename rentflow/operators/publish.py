@@ -55,6 +55,18 @@ def query_published(spark: SparkSession, output: str, sql: str, save_to: str | N
     return result
 
 
+def query_apart(spark: SparkSession, output: str, sql: str) -> DataFrame:
+    """Run ``sql`` over the outputs in a session of its own, so that views of the same names in the caller's session stay.
+
+    The new session takes over the caller's SQL settings.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    return query_published(own, output, sql)
+
+
 # --- archiving -------------------------------------------------------------------
 
 def archive_decisions(requests: DataFrame) -> DataFrame:

@@ -97,6 +97,10 @@ def cleaning_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.cleaning_counts(_raw_feeds(spark, root))
 
 
+def profile_raw_feeds(spark: SparkSession, root: str) -> DataFrame:
+    return quality.profile_feeds(_raw_feeds(spark, root))
+
+
 def distinct_clean_rentals(spark: SparkSession, root: str) -> DataFrame:
     return quality.distinct_clean_rentals(_rentals(spark, root))
 
@@ -236,6 +240,10 @@ def user_rental_sessions(spark: SparkSession, root: str) -> DataFrame:
     return intervals.user_rental_sessions(_rentals(spark, root))
 
 
+def accrued_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.accrued_daily_revenue(_rentals(spark, root))
+
+
 def user_spending_deciles(spark: SparkSession, root: str) -> DataFrame:
     return analytics.user_spending_deciles(_rentals(spark, root))
 
@@ -326,6 +334,22 @@ def query_published_sql(spark: SparkSession, root: str, sql: str = STATE_REVENUE
     return publish.query_published(spark, run, sql)
 
 
+# Revenue by pickup state, to the cent, as a report outside this library would ask for it.
+PICKUP_STATES_SQL = """
+SELECT state, COUNT(DISTINCT location_id) AS locations, SUM(total_transactions) AS rentals,
+       CAST(SUM(CAST(total_revenue AS DECIMAL(38, 2))) AS DOUBLE) AS revenue
+FROM location_metrics
+GROUP BY state
+"""
+
+
+def published_sql_by_state(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "published")
+    jobs.refresh_fleet(spark, FeedSource(root), run).collect()
+    jobs.refresh_customers(spark, FeedSource(root), run).collect()
+    return publish.query_apart(spark, run, PICKUP_STATES_SQL)
+
+
 def published_consistency(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "consistency")
     jobs.refresh_customers(spark, FeedSource(root), run).collect()

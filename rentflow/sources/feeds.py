@@ -65,14 +65,14 @@ def _bind(df: DataFrame, contract: FeedContract, extra: tuple[str, ...] = ()) ->
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in contract.columns], *extra)
 
 
-def _named_columns(spark: SparkSession, files: list[str], names: list[str]) -> DataFrame:
+def _named_columns(spark: SparkSession, files: list[str], names: list[str], one_line_rows: bool = False) -> DataFrame:
     """CSV files of one header, read by place, with the first column of each name."""
     schema = ", ".join(f"_{i} string" for i in range(len(names)))
-    read = spark.read.options(**CSV_OPTIONS).schema(schema).csv(list(files))
+    read = spark.read.options(**CSV_OPTIONS | {"multiLine": str(not one_line_rows).lower()}).schema(schema).csv(list(files))
     return read.select(*[F.col(f"_{names.index(n)}").alias(n) for n in dict.fromkeys(names)])
 
 
-def read_csv_by_header(spark: SparkSession, path: str | list[str], contract: FeedContract) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str | list[str], contract: FeedContract, one_line_rows: bool = False) -> DataFrame:
     """Read CSV files whose headers may order the contract columns differently.
 
     Spark's CSV reader takes one header for a whole scan, so files are grouped
@@ -80,6 +80,9 @@ def read_csv_by_header(spark: SparkSession, path: str | list[str], contract: Fee
     with its own header, bound by name, then the groups are unioned. Of a name
     that a header repeats, the first column counts.
     The header lookup touches only the first split of every file.
+
+    A quoted value may hold line breaks, so one task reads a whole file. Where
+    no value does, ``one_line_rows`` lets many tasks share a large file.
     """
     paths = [path] if isinstance(path, str) else list(path)
     lines = (
@@ -96,7 +99,7 @@ def read_csv_by_header(spark: SparkSession, path: str | list[str], contract: Fee
         headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
         .withColumn("names", header_names(F.col("header"))).orderBy("header").collect()
     )
-    parts = [_bind(_named_columns(spark, g["files"], g["names"]), contract) for g in groups]
+    parts = [_bind(_named_columns(spark, g["files"], g["names"], one_line_rows), contract) for g in groups]
     if not parts:
         raise FeedColumnsError(f"{contract.name}: no files under {paths}")
     out = parts[0]
@@ -106,7 +109,7 @@ def read_csv_by_header(spark: SparkSession, path: str | list[str], contract: Fee
 
 
 def read_feed(spark: SparkSession, path: str, contract: FeedContract, fmt: str = "parquet",
-              positioned: bool = False) -> DataFrame:
+              positioned: bool = False, one_line_rows: bool = False) -> DataFrame:
     """Read one raw feed, bound by contract column names, every column as text.
 
     With ``positioned`` the rows carry their table position in ``POSITION``.
@@ -114,7 +117,7 @@ def read_feed(spark: SparkSession, path: str, contract: FeedContract, fmt: str =
     if fmt == "csv":
         if positioned:
             raise ValueError("positions are read from Parquet feeds")
-        return read_csv_by_header(spark, path, contract)
+        return read_csv_by_header(spark, path, contract, one_line_rows)
     df = spark.read.format(fmt).load(path)
     if positioned:
         return _bind(with_position(df), contract, (POSITION,))
@@ -127,14 +130,17 @@ class FeedSource:
 
     ``FeedSource(root)`` reads ``<root>/users.parquet`` and so on;
     ``FeedSource(root, fmt="csv", suffix="/")`` reads CSV folders.
+    ``one_line_feeds`` names the CSV feeds without line breaks inside values,
+    whose large files many tasks may share.
     """
 
     root: str
     fmt: str = "parquet"
     suffix: str = ".parquet"
+    one_line_feeds: tuple[str, ...] = ()
 
     def path(self, feed: str) -> str:
         return f"{self.root.rstrip('/')}/{feed}{self.suffix}"
 
     def read(self, spark: SparkSession, feed: str, positioned: bool = False) -> DataFrame:
-        return read_feed(spark, self.path(feed), FEEDS[feed], self.fmt, positioned)
+        return read_feed(spark, self.path(feed), FEEDS[feed], self.fmt, positioned, feed in self.one_line_feeds)
