@@ -8,6 +8,7 @@ single long text forms a slice of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -49,6 +50,14 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         stop = max(row + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(row, stop - row)
         row = stop
+    give_back()
+
+
+def give_back() -> None:
+    """Hand freed memory back to the system, as Python workers live on through many stages and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
