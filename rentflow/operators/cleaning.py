@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentflow.contracts import LOCATIONS, RENTALS, USERS, VEHICLES
+from rentflow.contracts import FEEDS, LOCATIONS, RENTALS, USERS, VEHICLES
 from rentflow.functions.measures import duration_hours, duration_seconds
 from rentflow.functions.parsing import (
     parse_amount,
@@ -90,10 +90,7 @@ def clean_rentals(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def rental_rejects(raw: DataFrame) -> DataFrame:
     """Every raw rental that cleaning drops, raw columns unchanged, with its reason."""
-    return (
-        classify_rentals(raw).where(F.col(REASON).isNotNull())
-        .select(*RENTALS.columns, REASON)
-    )
+    return rejects(raw, RENTALS.name)
 
 
 # --- users -------------------------------------------------------------------
@@ -197,15 +194,14 @@ CLEANERS = {
 }
 
 
-def dimension_rejects(users_raw: DataFrame, vehicles_raw: DataFrame, locations_raw: DataFrame) -> DataFrame:
-    """Every dropped dimension row as (table_name, record_id, reason)."""
-    parts = []
-    for contract, raw in ((USERS, users_raw), (VEHICLES, vehicles_raw), (LOCATIONS, locations_raw)):
-        parts.append(
-            CLASSIFIERS[contract.name](raw).where(F.col(REASON).isNotNull()).select(
-                F.lit(contract.name).alias("table_name"),
-                F.col(contract.key).alias("record_id"),
-                F.col(REASON),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+def rejects(raw: DataFrame, feed: str) -> DataFrame:
+    """Every raw row of a feed that cleaning drops, raw columns unchanged, with its reason."""
+    return CLASSIFIERS[feed](raw).where(F.col(REASON).isNotNull()).select(*FEEDS[feed].columns, REASON)
+
+
+def rejected_records(rejected: dict[str, DataFrame]) -> DataFrame:
+    """Rejected rows of several feeds as (table_name, record_id, reason)."""
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(feed).alias("table_name"), F.col(FEEDS[feed].key).alias("record_id"), REASON)
+        for feed, rows in rejected.items()
+    ])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentflow.operators import (
     analytics, approx, cleaning, graph, headers, history, intervals, joins, metrics, publish, quality,
 )
-from rentflow.plans import archive, jobs
+from rentflow.plans import archive, jobs, quarantine
 from rentflow.session import run_folder
 from rentflow.sources import sinks
 from rentflow.sources.feeds import POSITION, FeedSource
@@ -47,12 +47,15 @@ def clean_locations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rental_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.rental_rejects(raw(spark, root, "rental_transactions"))
+    """Dropped rentals, read from the table written beside the clean one."""
+    return quarantine.clean_with_rejects(spark, FeedSource(root), "rental_transactions", run_folder(spark, "cleaned-rentals"))
 
 
 def dimension_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.dimension_rejects(
-        raw(spark, root, "users"), raw(spark, root, "vehicles"), raw(spark, root, "locations"))
+    """Dropped users, vehicles and locations, read from the tables written beside the clean ones."""
+    output = run_folder(spark, "cleaned-dimensions")
+    return cleaning.rejected_records({feed: quarantine.clean_with_rejects(spark, FeedSource(root), feed, output)
+                                      for feed in ("users", "vehicles", "locations")})
 
 
 def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -267,7 +270,8 @@ def approx_heavy_vehicles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return approx.sampled_rentals(_rentals(spark, root))
+    positioned = FeedSource(root).read(spark, "rental_transactions", positioned=True)
+    return approx.sampled_rentals(cleaning.clean_rentals(positioned, keep=(POSITION,)), POSITION)
 
 
 def shared_contact_user_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.contracts import FEEDS, FeedContract
@@ -45,19 +45,24 @@ POSITION = "_position"
 
 
 def with_position(df: DataFrame) -> DataFrame:
-    """Tag each row of a file scan with its position: file name, then place in the file.
+    """Tag each row of a Parquet scan with its position: file name, then place in the file.
 
-    Spark packs file splits into tasks by size, so a task id alone does not
-    follow file order; (file path, split start, row id) does, because rows of
-    one split keep their order and ids grow within a task.
+    Positions don't depend on how Spark packs file splits into tasks. Numbers
+    in file names count by value, so ``batch-10`` comes after ``batch-9``.
     """
     return df.withColumn(POSITION, F.struct(
-        F.col("_metadata.file_path").alias("file"),
+        _numbers_by_value(F.col("_metadata.file_path")).alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
+        F.col("_metadata.row_index").alias("row"),
     ))
 
 
+def _numbers_by_value(name: Column) -> Column:
+    """A name that sorts by the values of its numbers, each padded with zeros to 20 digits."""
+    padded = F.regexp_replace(name, r"(\d+)", "0" * 20 + "$1")
+    return F.regexp_replace(padded, r"(?<!\d)0*(\d{20,}?)(?!\d)", "$1")
+
+
 def _bind(df: DataFrame, contract: FeedContract, extra: tuple[str, ...] = ()) -> DataFrame:
     missing = missing_columns(df, contract)
     if missing:

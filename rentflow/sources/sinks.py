@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from rentflow.session import run_folder
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 dynamic_partitions: bool = False) -> None:
@@ -26,6 +28,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new table in the shared checkpoint folder and read back."""
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_has_data(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table with at least one row is stored at ``path``."""
     try:
