@@ -105,32 +105,38 @@ def fit_network(texts: list[str], labels: list[str], steps: int = 500, batch: in
     return Network(held[:-2], held[-2], held[-1], languages)
 
 
-def sample_rows(df: DataFrame, rows: int, key: str, *columns: Column) -> list:
+def sample_rows(df: DataFrame, rows: int, key: str, *columns: Column) -> DataFrame:
     """At most ``rows`` rows, drawn by a hash of the ``key`` column so that reruns draw the same ones.
 
-    Tasks send only rows that are drawn, so what the driver gathers does not
+    Tasks pass on only rows that are drawn, so what is gathered does not
     grow with the table.
     """
     total = df.count()
     place = F.pmod(F.xxhash64(df[key]), F.lit(1 << 30)) / float(1 << 30)
     drawn = df.where(F.coalesce(place, F.lit(0.0)) < 0.9 * rows / total) if total > rows else df
-    return drawn.select(*columns).limit(rows).collect()
+    return drawn.select(*columns).limit(rows)
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 4000, id_column: str = "doc_id",
+def spread_parts(text: Column, parts: int, size: int) -> Column:
+    """A text of up to ``parts * size`` characters whole, a longer one as that many parts spread evenly from its first character to its last."""
+    step = (F.length(text) - size) / max(1, parts - 1)
+    taken = [F.substring(text, (step * i).cast("int") + 1, F.lit(size)) for i in range(parts)]
+    return F.when(F.length(text) <= parts * size, text).otherwise(F.concat_ws(" ", *taken))
+
+
+def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 4000, parts: int = 8, part: int = 128, id_column: str = "doc_id",
                        text: str = "text", language: str = "lang") -> DataFrame:
     """Language of every whole text: id, lang_pred, score (mean probability); one row per input row.
 
     The network learns from at most ``sample`` rows of ``labelled``, reading
-    up to 1,000 characters from the middle of each, and only from their text
+    ``parts`` parts of ``part`` characters spread over each whole text, and only from their text
     and ``language`` column (rows without either are passed over). Texts that
     are null or hold no letter give ``und`` with score 0, and so does every
     text when nothing is labelled.
     """
     body = labelled[text]
-    middle = F.substring(body, F.greatest(F.lit(1), (F.length(body) / 2 - 500).cast("int")), F.lit(1000))
     known = labelled.where(labelled[language].isNotNull() & body.rlike(r"\p{L}"))
-    rows = sample_rows(known, sample, id_column, middle.alias("text"), labelled[language].alias("language"))
+    rows = sample_rows(known, sample, id_column, spread_parts(body, parts, part).alias("text"), labelled[language].alias("language")).collect()
     rows = [r for r in rows if r["text"]]
     if not rows:
         return docs.select(docs[id_column], F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))

@@ -58,7 +58,7 @@ def dealt(vectors: DataFrame, rows: int, deal: int = 0) -> DataFrame:
     numbers of rows however large a region is.
     """
     lots = vectors.withColumn("lot", F.xxhash64(F.lit(deal), "id"))
-    drawn = sample_rows(lots, min(PIVOTS, 32 + rows // TASK_ROWS), "lot", F.col("vector"))
+    drawn = sample_rows(lots, min(PIVOTS, 32 + rows // TASK_ROWS), "lot", F.col("vector")).collect()
     if len(drawn) < 2:
         return vectors.withColumn("place", F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30))
     pivots = np.array([r["vector"] for r in drawn], np.float32)

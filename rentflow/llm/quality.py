@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,18 +56,34 @@ def tails(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score[:, None] - thresholds, -40, 40)))
 
 
-def fit_grader(texts: list[str], grades: list[int], steps: int = 300, penalty: float = 1e-6) -> Grader:
-    """Fit weights and thresholds to graded texts by maximum likelihood with Adam.
+def trigram_shares(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, bucket, share of the text's trigrams) for each bucket that a text uses, in order of texts."""
+    buckets, offsets = trigrams(column)
+    owner = np.repeat(np.arange(len(column)), np.diff(offsets))
+    pairs, times = np.unique(owner * BUCKETS + buckets, return_counts=True)
+    owner = pairs // BUCKETS
+    return owner, pairs % BUCKETS, times / np.maximum(np.diff(offsets), 1)[owner]
+
+
+def describe_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Trigram shares of each text, whose size the number of buckets bounds however long the text is."""
+    for batch in batches:
+        for part in slices(batch):
+            owner, buckets, share = trigram_shares(part.column("text"))
+            at = np.searchsorted(owner, np.arange(part.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("grade"), pa.ListArray.from_arrays(at, buckets.astype(np.int32)),
+                 pa.ListArray.from_arrays(at, share.astype(np.float64))], ["grade", "buckets", "shares"])
+
+
+def fit_grader(owner: np.ndarray, buckets: np.ndarray, share: np.ndarray, grades: list[int],
+               steps: int = 300, penalty: float = 1e-6) -> Grader:
+    """Fit weights and thresholds to the trigram shares of graded texts by maximum likelihood with Adam.
 
     The first threshold and the logarithms of the gaps above it are free, which
     keeps the thresholds in order.
     """
     levels, y = np.unique(grades, return_inverse=True)
-    buckets, offsets = trigrams(pa.array(texts, pa.string()))
-    owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    pairs, times = np.unique(owner * BUCKETS + buckets, return_counts=True)
-    owner, buckets = pairs // BUCKETS, pairs % BUCKETS
-    share = times / np.maximum(np.diff(offsets), 1)[owner]
     k = len(levels) - 1
     above = np.array([(y > i).mean() for i in range(k)]).clip(1e-3, 1 - 1e-3)
     start = -np.log(above / (1 - above))
@@ -75,7 +92,7 @@ def fit_grader(texts: list[str], grades: list[int], steps: int = 300, penalty: f
     first, second = [np.zeros_like(p) for p in held], [np.zeros_like(p) for p in held]
     for step in range(1, steps + 1):
         weights, thresholds = held[0], np.cumsum(np.concatenate([held[1], np.exp(held[2])]))
-        score = np.bincount(owner, weights[buckets] * share, len(texts))
+        score = np.bincount(owner, weights[buckets] * share, len(y))
         tail = np.hstack([np.ones((len(y), 1)), tails(score, thresholds), np.zeros((len(y), 1))])
         slope = tail * (1 - tail)
         rows = np.arange(len(y))
@@ -105,15 +122,18 @@ def grade_documents(docs: DataFrame, rated: DataFrame, wanted: int, keep_from: f
     to tell apart: every text gets the one grade, or null without any.
     """
     known = rated.where(rated[grade].isNotNull() & (F.length(rated[text]) > 0))
-    rows = sample_rows(known, sample, id_column, rated[text].alias("text"), rated[grade].cast("int").alias("grade"))
-    levels = sorted({r["grade"] for r in rows})
+    learned = sample_rows(known, sample, id_column, rated[text].alias("text"), rated[grade].cast("int").alias("grade")) \
+        .mapInArrow(describe_texts, "grade int, buckets array<int>, shares array<double>").toArrow().combine_chunks()
+    grades = learned["grade"].to_pylist()
+    levels = sorted(set(grades))
     filled = F.coalesce(F.length(docs[text]) > 0, F.lit(False))
     if len(levels) < 2:
         only = F.lit(float(levels[0]) if levels else None).cast("double")
         tail = F.lit(float(levels[0] >= wanted) if levels else None).cast("double")
         return docs.select(docs[id_column], only.alias("expected_grade"), tail.alias("tail"),
                            (filled & (F.coalesce(tail, F.lit(0.0)) >= keep_from)).alias("keep"))
-    grader = fit_grader([r["text"] for r in rows], [r["grade"] for r in rows])
+    owner = np.repeat(np.arange(len(grades)), pc.list_value_length(learned["buckets"]).to_numpy())
+    grader = fit_grader(owner, *(pc.list_flatten(learned[c]).to_numpy() for c in ("buckets", "shares")), grades)
     steps, wanted_at = np.diff(grader.grades), int(np.searchsorted(grader.grades, wanted))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

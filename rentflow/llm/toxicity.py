@@ -13,14 +13,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rentflow.llm.language import sample_rows
+from rentflow.llm.tables import stored
 from rentflow.llm.textbatch import Words, slices, text_bytes, words
 from rentflow.llm.tokenizing import WordTable
 
@@ -70,31 +73,36 @@ def terms(found: Words) -> list[np.ndarray]:
     return out + [np.where(b - a > k, found.spans(a, np.minimum(a + k, n)) + np.uint64(k), 0).astype(np.uint64) for k in STEMS]
 
 
-def fit_lexicon(column: pa.Array, toxic: np.ndarray, least: float = 1.3, prior: float = 10.0, size: int = 20_000) -> Lexicon:
-    """Terms found mostly in toxic texts, weighted by log odds that a prior draws to the base rate."""
-    base = min(max(toxic.mean() if len(toxic) else 0.0, 1e-3), 1 - 1e-3)
-    seen: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    row = 0
-    for part in slices(pa.record_batch([column], ["text"])):
-        found = words(part.column(0))
-        doc = np.repeat(np.arange(part.num_rows), np.diff(found.first)).astype(np.uint64)
-        for named in terms(found):
-            # One row per term and text, then texts counted per term.
-            mixed = np.unique(np.stack([named, doc], axis=1).view([("term", np.uint64), ("doc", np.uint64)]).ravel())
-            term, first, n = np.unique(mixed["term"], return_index=True, return_counts=True)
-            if len(term):
-                bad = np.add.reduceat(toxic[row + mixed["doc"].astype(np.int64)], first)
-                seen.append((term, bad, n))
-        row += part.num_rows
-    if not seen:
-        return Lexicon(np.zeros(0, np.uint64), np.zeros(0))
-    term, bad, n = map(np.concatenate, zip(*seen))
-    term, inverse = np.unique(term, return_inverse=True)
-    bad, n = np.bincount(inverse, bad), np.bincount(inverse, n)
-    weight = np.log((bad + prior * base) / (n - bad + prior * (1 - base))) - np.log(base / (1 - base))
-    keep = np.flatnonzero((weight >= least) & (bad >= 3) & (term != 0))
-    top = keep[np.argsort(-weight[keep], kind="stable")[:size]]
-    return Lexicon(term[top], weight[top])
+def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each text and term that it holds, with the text's fold and label."""
+    for batch in batches:
+        for part in slices(batch):
+            found = words(part.column("text"))
+            toxic, fold = part.column("label").to_numpy(), part.column("fold").to_numpy()
+            doc = np.repeat(np.arange(part.num_rows), np.diff(found.first)).astype(np.uint64)
+            for named in terms(found):
+                # One row per term and text, then which Spark counts per term and fold.
+                held = np.unique(np.stack([named, doc], axis=1).view([("term", np.uint64), ("doc", np.uint64)]).ravel())
+                text = held["doc"].astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(held["term"].astype(np.int64)), pa.array(fold[text]), pa.array(toxic[text])], ["term", "fold", "label"])
+
+
+def fit_lexicon(counts: DataFrame, labels: DataFrame, without: int | None, least: float = 1.3, prior: float = 10.0,
+                size: int = 20_000) -> Lexicon:
+    """Terms found mostly in toxic texts, weighted by log odds that a prior draws to the base rate.
+
+    ``counts`` holds texts (n) and toxic texts (bad) per term and fold. Texts
+    of the fold ``without`` don't count. At most ``size`` terms are kept.
+    """
+    others = F.lit(True) if without is None else F.col("fold") != without
+    base = labels.where(others).agg(F.avg("label")).first()[0]
+    base = min(max(base or 0.0, 1e-3), 1 - 1e-3)
+    weight = F.log((F.col("bad") + prior * base) / (F.col("n") - F.col("bad") + prior * (1 - base))) - float(np.log(base / (1 - base)))
+    kept = counts.where(others).groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")) \
+        .select("term", "bad", weight.alias("weight")).where((F.col("weight") >= least) & (F.col("bad") >= 3) & (F.col("term") != 0)) \
+        .orderBy(F.desc("weight"), "term").limit(size).toArrow()
+    return Lexicon(kept["term"].to_numpy().view(np.uint64), kept["weight"].to_numpy())
 
 
 class Featurizer:
@@ -152,26 +160,36 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3,
     One row per input row.
     """
     known = labelled.where(labelled[label].isNotNull() & labelled[text].isNotNull())
-    rows = sample_rows(known, sample, id_column, labelled[text].alias("text"), labelled[label].cast("int").alias("label"))
-    # Shuffled within each label, so that every fold and the calibration rows hold both.
-    rows = sorted((rows[i] for i in np.random.default_rng(0).permutation(len(rows))), key=lambda r: r["label"])
-    toxic = np.array([r["label"] for r in rows], np.float64)
-    if len(set(toxic)) < 2:
-        only = float(toxic[0]) if len(toxic) else 0.0
+    drawn = sample_rows(known, sample, id_column, labelled[text].alias("text"), labelled[label].cast("int").alias("label"))
+    rows = stored(drawn.withColumn("row", F.monotonically_increasing_id()), "toxicity-sample")
+    # Rows are dealt out within each label, so that every fold and the calibration rows hold both.
+    nth = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("row"), "row"))
+    labels = stored(rows.select("row", "label").withColumn("nth", nth)
+                    .select("row", "label", (F.col("nth") % folds).alias("fold"), (F.col("nth") % 10 >= 7).alias("calibrates")), "toxicity-folds")
+    held = [r["label"] for r in labels.select("label").distinct().collect()]
+    if len(held) < 2:
+        only = float(held[0]) if held else 0.0
         return docs.select(docs[id_column], F.lit(only).alias("score"), F.lit(int(only >= threshold)).alias("predicted"))
-    texts = pa.array([r["text"] for r in rows], pa.large_string())
-    fold, seen = np.arange(len(rows)) % folds, np.zeros((len(rows), len(FEATURES)))
-    for k in range(folds):
-        others, own = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
-        made = Featurizer(fit_lexicon(texts.take(pa.array(others)), toxic[others]))
-        kept = pa.record_batch([texts.take(pa.array(own))], ["text"])
-        seen[own] = np.concatenate([made.features(part.column(0)) for part in slices(kept)])
-    lexicon = fit_lexicon(texts, toxic)
-
-    spark = docs.sparkSession
-    learned = spark.createDataFrame(
-        [(*map(float, x), float(y), i % 10 >= 7) for i, (x, y) in enumerate(zip(seen, toxic))],
-        ", ".join(f"{f} double" for f in FEATURES) + ", label double, calibrates boolean").coalesce(2)
+    dealt = rows.drop("label").join(F.broadcast(labels), "row")
+    counts = stored(dealt.select("text", "label", "fold").mapInArrow(count_terms, "term long, fold int, label int")
+                    .groupBy("term", "fold").agg(F.sum("label").alias("bad"), F.count("label").alias("n")), "toxicity-terms")
+    partial = [fit_lexicon(counts, labels, without=k) for k in range(folds)]
+    lexicon = fit_lexicon(counts, labels, without=None)
+
+    def describe_dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = [Featurizer(x) for x in partial]
+        for batch in batches:
+            for part in slices(batch):
+                for k in range(folds):
+                    own = part.filter(pc.equal(part.column("fold"), k))
+                    if own.num_rows:
+                        yield pa.RecordBatch.from_arrays(
+                            [*map(pa.array, made[k].features(own.column("text")).T), own.column("label"), own.column("calibrates")],
+                            [*FEATURES, "label", "calibrates"])
+
+    numbers = ", ".join(f"{f} double" for f in FEATURES)
+    learned = stored(dealt.select("text", F.col("label").cast("double").alias("label"), "fold", "calibrates")
+                     .mapInArrow(describe_dealt, f"{numbers}, label double, calibrates boolean").coalesce(2), "toxicity-features")
     gather = VectorAssembler(inputCols=FEATURES, outputCol="features")
     trees = GBTClassifier(maxIter=25, maxDepth=3, stepSize=0.2, minInstancesPerNode=5, seed=1) \
         .fit(gather.transform(learned.where("not calibrates")))
@@ -188,7 +206,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3,
 
     kind = docs.schema[id_column].dataType.simpleString()
     described = docs.select(docs[id_column].alias("id"), docs[text].alias("text")) \
-        .mapInArrow(describe, f"id {kind}, " + ", ".join(f"{f} double" for f in FEATURES))
+        .mapInArrow(describe, f"id {kind}, {numbers}")
     scored = trees.transform(gather.transform(described)).select("id", chance.alias("chance"))
     # The trees' own output decides the order within a step of the calibration curve.
     score = (F.col("level") * 0.998 + F.col("chance") * 0.002).alias("score")

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 
 from rentflow.llm.language import identify_languages
-from rentflow.llm.quality import fit_grader, grade_documents, tails, text_scores
+from rentflow.llm.quality import fit_grader, grade_documents, tails, text_scores, trigram_shares
 
 # Made-up words: each invented language or grade draws from syllables of its own.
 SYLLABLES = {"xa": ["ka", "ro", "mi"], "xb": ["çe", "lü", "ñor"], "xc": ["sht", "vr", "zg"]}
@@ -37,7 +37,7 @@ def test_grades_are_ordered_and_tails_calibrated_on_held_out_texts():
 
     grades = [i % 4 for i in range(600)]
     texts = [text(g) for g in grades]
-    grader = fit_grader(texts[:400], grades[:400])
+    grader = fit_grader(*trigram_shares(pa.array(texts[:400])), grades[:400])
     assert (np.diff(grader.thresholds) > 0).all()
     tail = tails(text_scores(grader.weights, pa.array(texts[400:])), grader.thresholds)
     expected = tail.sum(axis=1)
