@@ -27,6 +27,14 @@ def test_files_that_wait_together_are_one_batch(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/clean_rentals").select("_epoch").distinct().count() == 1
 
 
+def test_small_batches_end_with_the_same_rows(spark, tmp_path):
+    raw = _many(spark)
+    raw.repartition(4).write.parquet(f"{tmp_path}/landing")
+    got = streams.distinct_rentals(spark, streams.raw_stream(spark, f"{tmp_path}/landing", batch_bytes=1), f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out/distinct_rentals").select("_epoch").distinct().count() > 1
+    assert _rows(got) == _rows(cleaning.clean_rentals(raw).distinct())
+
+
 def test_cleaning_parses_each_time_once(spark, capsys):
     cleaning.clean_rentals(_many(spark)).explain()
     assert capsys.readouterr().out.count("gettimestamp(") == 2
