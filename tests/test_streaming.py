@@ -1,7 +1,7 @@
 """Streams over files that wait together, and merges of their batches."""
 
 from rentflow.contracts import RENTALS
-from rentflow.operators import cleaning
+from rentflow.operators import cleaning, metrics
 from rentflow.streaming import rentals as streams
 
 TEXT = ", ".join(f"{c} string" for c in RENTALS.columns)
@@ -35,6 +35,15 @@ def test_small_batches_end_with_the_same_rows(spark, tmp_path):
     assert _rows(got) == _rows(cleaning.clean_rentals(raw).distinct())
 
 
+def test_streamed_location_total_with_an_absurd_amount_equals_batch(spark, tmp_path):
+    raw = _raw(spark, ("R1", "U1", "V1", 1, 2, "1e29"), ("R2", "U1", "V2", 1, 2, "5"))
+    raw.write.parquet(f"{tmp_path}/landing")
+    places = spark.createDataFrame([("L1", "Airport", "Boston", "MA")], "location_id string, location_name string, city string, state string")
+    got = streams.location_metrics(spark, streams.raw_stream(spark, f"{tmp_path}/landing"), places, f"{tmp_path}/out")
+    want = metrics.location_metrics(cleaning.clean_rentals(raw), places)
+    assert _rows(got.select(*want.columns)) == _rows(want)
+
+
 def test_cleaning_parses_each_time_once(spark, capsys):
     cleaning.clean_rentals(_many(spark)).explain()
     assert capsys.readouterr().out.count("gettimestamp(") == 2
