@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from rentflow.functions.measures import LARGEST, duration_seconds, exact_sum, round2
 from rentflow.operators.scans import keyed_scan
+from rentflow.sources.sinks import stored
 
 DAY = 86400
 
@@ -87,10 +88,9 @@ def double_booked_vehicles(rentals: DataFrame) -> DataFrame:
     )
 
 
-# Event kinds in sweep order at one instant: a query for "starts before t"
-# precedes everything, ends precede a query for "ends at or before t", and
-# starts come last.
-_Q_END, _END, _Q_START, _START = 0, 1, 2, 3
+# Event kinds in sweep order at one instant: with ends first, an end has seen
+# the starts before it, and a start the ends at or before it.
+_END, _START = 0, 1
 
 
 def _overlap_counts(tuples: DataFrame, keys: list[str], tid: list[str]) -> DataFrame:
@@ -98,8 +98,7 @@ def _overlap_counts(tuples: DataFrame, keys: list[str], tid: list[str]) -> DataF
     def events(time_col: str, kind: int) -> DataFrame:
         return tuples.select(*tid, F.col(time_col).alias("_t"), F.lit(kind).alias("_k"))
 
-    stream = (events("rental_start_time", _START).unionByName(events("rental_end_time", _END))
-              .unionByName(events("rental_end_time", _Q_END)).unionByName(events("rental_start_time", _Q_START)))
+    stream = events("rental_start_time", _START).unionByName(events("rental_end_time", _END))
     scanned = keyed_scan(
         stream, keys, ["_t", "_k", *[c for c in tid if c not in keys]],
         sums={
@@ -107,9 +106,9 @@ def _overlap_counts(tuples: DataFrame, keys: list[str], tid: list[str]) -> DataF
             "_ends": F.when(F.col("_k") == _END, 1).otherwise(0),
         },
     )
-    return scanned.where(F.col("_k").isin(_Q_END, _Q_START)).groupBy(*tid).agg(
-        (F.max(F.when(F.col("_k") == _Q_END, F.col("_starts")))
-         - F.max(F.when(F.col("_k") == _Q_START, F.col("_ends")))).alias("_overlaps"))
+    return scanned.groupBy(*tid).agg(
+        (F.max(F.when(F.col("_k") == _END, F.col("_starts")))
+         - F.max(F.when(F.col("_k") == _START, F.col("_ends")))).alias("_overlaps"))
 
 
 def overlapping_user_rentals(rentals: DataFrame) -> DataFrame:
@@ -117,14 +116,17 @@ def overlapping_user_rentals(rentals: DataFrame) -> DataFrame:
 
     Counted, not paired: overlaps = (tuples starting before my end) - (tuples
     ending at or before my start), by sweeps over each customer and over each
-    (customer, rental id) to drop versions of the same id.
+    (customer, rental id) to drop versions of the same id. Few ids have
+    several versions, and only those are swept again.
     """
     tid = ["user_id", "rental_id", "rental_start_time", "rental_end_time"]
-    tuples = rentals.select(*tid).distinct()
+    tuples = stored(rentals.select(*tid).distinct(), "customer-rentals")
     per_user = _overlap_counts(tuples, ["user_id"], tid)
-    same_id = _overlap_counts(tuples, ["user_id", "rental_id"], tid).withColumnRenamed("_overlaps", "_same")
-    joined = per_user.join(same_id, tid)
-    return joined.select(*tid, (F.col("_overlaps") - F.col("_same")).cast("bigint").alias("overlapping")) \
+    versions = tuples.groupBy("user_id", "rental_id").count().where("count > 1")
+    several = stored(tuples.join(versions, ["user_id", "rental_id"], "left_semi"), "rental-versions")
+    same_id = _overlap_counts(several, ["user_id", "rental_id"], tid).withColumnRenamed("_overlaps", "_same")
+    joined = per_user.join(same_id, tid, "left")
+    return joined.select(*tid, (F.col("_overlaps") - F.coalesce("_same", F.lit(1))).cast("bigint").alias("overlapping")) \
         .where(F.col("overlapping") >= 1)
 
 

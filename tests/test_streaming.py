@@ -1,7 +1,7 @@
 """Streams over files that wait together, and merges of their batches."""
 
 from rentflow.contracts import RENTALS
-from rentflow.operators import cleaning, metrics
+from rentflow.operators import cleaning, intervals, merge, metrics
 from rentflow.streaming import rentals as streams
 
 TEXT = ", ".join(f"{c} string" for c in RENTALS.columns)
@@ -47,3 +47,12 @@ def test_streamed_location_total_with_an_absurd_amount_equals_batch(spark, tmp_p
 def test_cleaning_parses_each_time_once(spark, capsys):
     cleaning.clean_rentals(_many(spark)).explain()
     assert capsys.readouterr().out.count("gettimestamp(") == 2
+
+
+def test_only_ids_with_several_versions_are_swept_again(spark, monkeypatch):
+    swept, counts = [], intervals._overlap_counts
+    monkeypatch.setattr(intervals, "_overlap_counts", lambda tuples, *a: swept.append(tuples.count()) or counts(tuples, *a))
+    raw = _raw(spark, ("R1", "U1", "V1", 1, 4, "5"), ("R1", "U1", "V1", 2, 5, "5"), ("R2", "U1", "V2", 3, 6, "5"), ("R3", "U1", "V2", 6, 7, "5"))
+    found = intervals.overlapping_user_rentals(cleaning.clean_rentals(raw))
+    assert sorted((r.rental_id, r.overlapping) for r in found.collect()) == [("R1", 1), ("R1", 1), ("R2", 2)]
+    assert swept == [4, 2]
