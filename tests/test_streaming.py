@@ -1,5 +1,7 @@
 """Streams over files that wait together, and merges of their batches."""
 
+from pyspark.sql import functions as F
+
 from rentflow.contracts import RENTALS
 from rentflow.operators import cleaning, intervals, merge, metrics
 from rentflow.streaming import rentals as streams
@@ -44,6 +46,21 @@ def test_streamed_location_total_with_an_absurd_amount_equals_batch(spark, tmp_p
     assert _rows(got.select(*want.columns)) == _rows(want)
 
 
+def test_a_merge_computes_its_batch_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(i):
+        seen.add(1)
+        return i
+
+    for batch in range(2):
+        rows = spark.range(10).select(F.col("id").cast("string").alias("key"), counted.asNondeterministic()("id").alias("value"), F.lit(batch).alias("at"))
+        merge.upsert_latest(spark, f"{tmp_path}/table", rows, "key", "at")
+    assert seen.value == 20
+    assert {r["at"] for r in spark.read.parquet(f"{tmp_path}/table").collect()} == {1}
+
+
 def test_cleaning_parses_each_time_once(spark, capsys):
     cleaning.clean_rentals(_many(spark)).explain()
     assert capsys.readouterr().out.count("gettimestamp(") == 2
