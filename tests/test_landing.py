@@ -50,3 +50,10 @@ def test_profile_of_ties_blanks_and_an_empty_feed(spark):
         assert tuple(r)[2:] == (9, 1, 2, 1, 6, 0, 2, "a", 2)
     empty = profile_feeds({"locations": spark.createDataFrame([], schema)}).collect()
     assert {tuple(r)[2:] for r in empty} == {(0, 0, 0, 0, 0, None, None, None, 0)} and len(empty) == len(columns)
+
+
+def test_profile_counts_each_column_apart(spark, capsys):
+    # Rows repeated for every column would hold all values of a file in one task.
+    schema = ", ".join(f"{c} string" for c in FEEDS["locations"].columns)
+    profile_feeds({"locations": spark.createDataFrame([], schema)}).explain()
+    assert "Generate" not in capsys.readouterr().out
