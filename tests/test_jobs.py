@@ -210,3 +210,12 @@ def test_partitioned_rentals_replace_only_rewritten_dates(spark, scratch_dir):
     assert_same_rows(spark_rows(back), spark_rows(want))
     counts = {r.rental_date: r.row_count for r in sinks.rows_per_date(spark, path).collect()}
     assert counts == {r.rental_date: r["count"] for r in clean.groupBy("rental_date").count().collect()}
+
+
+def test_archived_copy_reads_its_source_once(spark, scratch_dir, monkeypatch):
+    source, target, read = f"{scratch_dir}/source", f"{scratch_dir}/target", []
+    spark.range(5).write.parquet(source)
+    plain = type(spark.read).parquet
+    monkeypatch.setattr(type(spark.read), "parquet", lambda self, *paths, **more: read.extend(paths) or plain(self, *paths, **more))
+    assert publish.copy_table(spark, source, target) == 5
+    assert read.count(source) == 1
