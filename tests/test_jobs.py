@@ -212,6 +212,15 @@ def test_partitioned_rentals_replace_only_rewritten_dates(spark, scratch_dir):
     assert counts == {r.rental_date: r["count"] for r in clean.groupBy("rental_date").count().collect()}
 
 
+def test_customer_job_reads_staged_columns_again_not_whole_rows(spark, scratch_dir, monkeypatch):
+    seen = []
+    plain = jobs.metrics.user_metrics
+    monkeypatch.setattr(jobs.metrics, "user_metrics", lambda rentals, users: seen.append(rentals) or plain(rentals, users))
+    jobs.refresh_customers(spark, FeedSource(os.path.join(data_dir(), "odd")), scratch_dir)
+    assert set(seen[0].columns) == {"user_id", "total_amount", "rental_duration_hours", "rental_date"}
+    assert seen[0].inputFiles() and not any("rental_transactions" in f for f in seen[0].inputFiles())
+
+
 def test_archived_copy_reads_its_source_once(spark, scratch_dir, monkeypatch):
     source, target, read = f"{scratch_dir}/source", f"{scratch_dir}/target", []
     spark.range(5).write.parquet(source)
