@@ -2,6 +2,10 @@
 
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
+from rentflow.functions.parsing import parse_timestamp
 from rentflow.operators.intervals import vehicle_utilization
 from rentflow.sources import sinks
 from rentflow.streaming import rentals as streams
@@ -36,3 +40,18 @@ def test_streams_without_a_clean_row_give_empty_tables(spark, scratch_dir):
     stream = spark.readStream.schema(RAW).parquet(landing)
     assert streams.distinct_rentals(spark, stream, f"{scratch_dir}/distinct").count() == 0
     assert streams.clean_and_quarantine(spark, stream, f"{scratch_dir}/clean").count() == 0
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
+def test_plain_times_are_cast_only_where_the_pattern_agrees(spark, zone):
+    texts = ["2024-02-29 10:00:00", "2023-02-29 10:00:00", "2024-03-31 02:30:00", "2024-10-27 02:30:00", "2024-01-01 24:00:00", "0001-01-01 00:00:00",
+             "2024-01-01 10:00:00\n", "2024-01-01 10:00:0 ", "2024-1-01 10:00:00", "2024-01-01T10:00:00", "", None]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        pattern = "yyyy-MM-dd HH:mm:ss"
+        rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+            "t", F.unix_micros(parse_timestamp("t", pattern)).alias("got"), F.unix_micros(F.try_to_timestamp("t", F.lit(pattern))).alias("want")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r.got for r in rows] == [r.want for r in rows] and sum(r.got is not None for r in rows) == 4
