@@ -228,3 +228,15 @@ def test_archived_copy_reads_its_source_once(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(type(spark.read), "parquet", lambda self, *paths, **more: read.extend(paths) or plain(self, *paths, **more))
     assert publish.copy_table(spark, source, target) == 5
     assert read.count(source) == 1
+
+
+def test_nightly_run_over_csv_cleans_rentals_once_and_looks_up_headers_once(spark, scratch_dir, monkeypatch):
+    source, cleaned, looked_up = FeedSource(os.path.join(data_dir(), "odd")), [], []
+    for feed in FEEDS:
+        source.read(spark, feed).write.option("header", "true").option("escape", '"').csv(f"{scratch_dir}/landing/{feed}")
+    clean, text = jobs.cleaning.clean_rentals, type(spark.read).text
+    monkeypatch.setattr(jobs.cleaning, "clean_rentals", lambda raw: cleaned.append(raw) or clean(raw))
+    monkeypatch.setattr(type(spark.read), "text", lambda self, *paths, **more: looked_up.append(paths) or text(self, *paths, **more))
+    counts = jobs.nightly_refresh(spark, FeedSource(f"{scratch_dir}/landing", "csv", ""), f"{scratch_dir}/out", f"{scratch_dir}/archive", "r1")
+    assert len(cleaned) == 1 and len(looked_up) == len(FEEDS)
+    assert dict(counts.collect())["rentals"] == clean(source.read(spark, "rental_transactions")).count()
