@@ -61,6 +61,21 @@ def test_a_merge_computes_its_batch_once(spark, tmp_path):
     assert {r["at"] for r in spark.read.parquet(f"{tmp_path}/table").collect()} == {1}
 
 
+def test_a_merge_stages_only_the_rows_that_arrive_later(spark, tmp_path, monkeypatch):
+    staged, plain = [], merge.stored
+    monkeypatch.setattr(merge, "stored", lambda rows, label: staged.append(plain(rows, label)) or staged[-1])
+    batches = [
+        [("a", "first", 1), ("b", "first", 1), ("c", "first", 5), (None, "no key", 9)],
+        [("a", "second", 2), ("a", "third", 3), ("c", "too old", 4), ("d", None, 2)],
+        [(None, "no key", 9)],
+    ]
+    for rows in batches:
+        merge.upsert_latest(spark, f"{tmp_path}/table", spark.createDataFrame(rows, "key string, value string, at int"), "key", "at")
+    found = merge.read_latest(spark, f"{tmp_path}/table", ["key", "value", "at"])
+    assert sorted(map(tuple, found.collect())) == [("a", "third", 3), ("b", "first", 1), ("c", "first", 5), ("d", None, 2)]
+    assert [rows.count() for rows in staged] == [3, 0]
+
+
 def test_cleaning_parses_each_time_once(spark, capsys):
     cleaning.clean_rentals(_many(spark)).explain()
     assert capsys.readouterr().out.count("gettimestamp(") == 2
