@@ -240,3 +240,21 @@ def test_nightly_run_over_csv_cleans_rentals_once_and_looks_up_headers_once(spar
     counts = jobs.nightly_refresh(spark, FeedSource(f"{scratch_dir}/landing", "csv", ""), f"{scratch_dir}/out", f"{scratch_dir}/archive", "r1")
     assert len(cleaned) == 1 and len(looked_up) == len(FEEDS)
     assert dict(counts.collect())["rentals"] == clean(source.read(spark, "rental_transactions")).count()
+
+
+@pytest.mark.parametrize("amounts", [["2.345", "10.005", "10.004", None, "", "-3"], [None]])
+def test_overall_extremes_come_from_the_daily_table(spark, scratch_dir, monkeypatch, amounts):
+    seen, plain = [], jobs.metrics.overall_metrics
+    monkeypatch.setattr(jobs.metrics, "overall_metrics", lambda rows, *columns: seen.append(rows) or plain(rows, *columns))
+    for feed, contract in FEEDS.items():
+        rows = [{c: "1" for c in contract.columns} for _ in amounts]
+        if feed == "rental_transactions":
+            rows = [row | {"total_amount": a, "rental_start_time": f"2024-01-0{i % 2 + 1} 10:00:00", "rental_end_time": "2024-01-03 10:00:00"}
+                    for i, (row, a) in enumerate(zip(rows, amounts))]
+        spark.createDataFrame([tuple(row[c] for c in contract.columns) for row in rows], ", ".join(f"{c} string" for c in contract.columns)) \
+            .write.parquet(f"{scratch_dir}/{feed}.parquet")
+    source, out = FeedSource(scratch_dir), f"{scratch_dir}/out"
+    jobs.refresh_customers(spark, source, out)
+    assert seen[0].inputFiles() and all("/transaction_metrics/daily/" in f for f in seen[0].inputFiles())
+    want = plain(jobs.cleaning.clean_rentals(source.read(spark, "rental_transactions")))
+    assert spark.read.parquet(publish.output_path(out, "overall_metrics")).collect() == want.collect()
